@@ -21,6 +21,7 @@ from tabflow.operators import outliers
 from tabflow.operators import profile
 from tabflow.operators.quantiles import approx_quantiles
 from tabflow.operators.split import keyed_split
+from tabflow.plans import sql_parts
 from tabflow.runtime import write_table
 from tabflow.sources.tables import read_table
 
@@ -363,3 +364,127 @@ def campaign_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
         scored.unpersist()
     schema = StructType([StructField("auc", DoubleType()), StructField("auc_exact", DoubleType())])
     return spark.createDataFrame([(binned, exact)], schema)
+
+
+# ------------------------------------------------- DuckDB reference queries
+
+# Columns of the contacts table in table order, with numeric ones marked.
+COLUMNS = [
+    ("ID", True),
+    ("Year_Birth", True),
+    ("Education", False),
+    ("Marital_Status", False),
+    ("Income", True),
+    ("Kidhome", True),
+    ("Teenhome", True),
+    ("Dt_Customer", False),
+    ("Recency", True),
+] + [(c, True) for c in SPEND + PURCHASES] + [
+    ("Complain", True),
+    ("Z_CostContact", True),
+    ("Z_Revenue", True),
+    ("Response", True),
+]
+
+_WITH_INCOME = f"SELECT * FROM campaign_contacts WHERE {sql_parts.present('Income')}"
+_SPEND_SUM = " + ".join(SPEND)
+
+CAMPAIGN_INCOME_MISSING_ROWS_SQL = """
+SELECT ID, Education, Marital_Status, Income, Response FROM campaign_contacts WHERE Income IS NULL
+"""
+
+CAMPAIGN_INCOME_PRESENT_COUNT_SQL = """
+SELECT count(*)::BIGINT AS total,
+  count(*) FILTER (WHERE Income IS NOT NULL AND NOT isnan(Income))::BIGINT AS present,
+  count(*) FILTER (WHERE Income IS NULL OR isnan(Income))::BIGINT AS missing
+FROM campaign_contacts
+"""
+
+CAMPAIGN_NUMERIC_COLUMNS_SQL = """
+SELECT * EXCLUDE (ID, Education, Marital_Status, Dt_Customer) FROM campaign_contacts
+"""
+
+CAMPAIGN_CLEAN_TABLE_SQL = f"SELECT * EXCLUDE (Z_CostContact, Z_Revenue) FROM ({_WITH_INCOME})"
+
+CAMPAIGN_KEYED_SPLIT_SQL = f"""
+SELECT ID, CASE WHEN {sql_parts.keyed_test('ID', SPLIT_SEED)} THEN 'test' ELSE 'train' END AS split
+FROM campaign_contacts
+"""
+
+CAMPAIGN_DESCRIBE_SQL = sql_parts.union_all(
+    [
+        f"SELECT '{c}' AS column_name, {i + 1}::INTEGER AS position, count({c})::BIGINT AS n, "
+        f"avg({c}) AS mean, stddev_samp({c}) AS stddev, min({c})::DOUBLE AS min_value, "
+        f"max({c})::DOUBLE AS max_value FROM campaign_contacts"
+        for i, c in enumerate([c for c, numeric in COLUMNS if numeric])
+    ]
+)
+
+CAMPAIGN_IQR_FENCES_SQL = sql_parts.union_all(
+    [
+        f"SELECT '{c}' AS column_name, q1::DOUBLE AS q1, q3::DOUBLE AS q3, "
+        f"q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM ("
+        f"SELECT quantile_disc({c}, 0.25) AS q1, quantile_disc({c}, 0.75) AS q3 "
+        f"FROM ({_WITH_INCOME}) WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE))"
+        for c in TRIMMED
+    ]
+)
+
+_TRIM_CTES, _TRIM_LAST = sql_parts.sequential_trim("base", TRIMMED)
+CAMPAIGN_SEQUENTIAL_TRIM_SQL = f"WITH base AS ({_WITH_INCOME}){_TRIM_CTES} SELECT * FROM {_TRIM_LAST}"
+
+_SPEND_BASE = f"SELECT Income, {_SPEND_SUM} AS spend, Response, Education FROM ({_WITH_INCOME})"
+_IS_CTES, _IS_LAST = sql_parts.sequential_trim("base", ["Income", "spend"])
+_SI_CTES, _SI_LAST = sql_parts.sequential_trim("base", ["spend", "Income"], prefix="s")
+
+EDUCATION_RESPONSE_AFTER_TRIM_SQL = f"""
+WITH base AS ({_SPEND_BASE}){_IS_CTES}
+SELECT Education AS education, count(*)::BIGINT AS contacts, sum(Response)::BIGINT AS responses,
+  avg(Income) AS mean_income
+FROM {_IS_LAST} GROUP BY Education
+"""
+
+TRIM_ORDER_COMPARISON_SQL = f"""
+WITH base AS ({_SPEND_BASE}){_IS_CTES}{_SI_CTES},
+ff AS (SELECT quantile_disc(Income, 0.25) AS iq1, quantile_disc(Income, 0.75) AS iq3,
+              quantile_disc(spend, 0.25) AS sq1, quantile_disc(spend, 0.75) AS sq3 FROM base),
+one AS (SELECT base.* FROM base, ff
+        WHERE Income BETWEEN iq1 - 1.5 * (iq3 - iq1) AND iq3 + 1.5 * (iq3 - iq1)
+          AND spend BETWEEN sq1 - 1.5 * (sq3 - sq1) AND sq3 + 1.5 * (sq3 - sq1))
+SELECT 'income_then_spend' AS mode, count(*)::BIGINT AS kept,
+  coalesce(sum(Response), 0)::BIGINT AS responses FROM {_IS_LAST}
+UNION ALL SELECT 'spend_then_income', count(*)::BIGINT, coalesce(sum(Response), 0)::BIGINT FROM {_SI_LAST}
+UNION ALL SELECT 'one_pass', count(*)::BIGINT, coalesce(sum(Response), 0)::BIGINT FROM one
+"""
+
+CATEGORY_INDEX_SQL = """
+WITH e AS (SELECT Education AS v, (row_number() OVER (ORDER BY count(*) DESC, Education) - 1)::DOUBLE AS i
+           FROM campaign_contacts WHERE Education IS NOT NULL GROUP BY Education),
+m AS (SELECT Marital_Status AS v, (row_number() OVER (ORDER BY count(*) DESC, Marital_Status) - 1)::DOUBLE AS i
+      FROM campaign_contacts WHERE Marital_Status IS NOT NULL GROUP BY Marital_Status)
+SELECT c.ID, e.i AS Education_indexed, m.i AS Marital_Status_indexed
+FROM campaign_contacts c LEFT JOIN e ON c.Education = e.v LEFT JOIN m ON c.Marital_Status = m.v
+"""
+
+CAMPAIGN_BOXPLOT_STATS_SQL = sql_parts.union_all(
+    [
+        f"""SELECT '{c}' AS column_name, n, q1, median, q3,
+  (SELECT min(x) FROM v{i} WHERE x >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+  (SELECT max(x) FROM v{i} WHERE x <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+  (SELECT count(*) FROM v{i} WHERE x < q1 - 1.5 * (q3 - q1))::BIGINT AS outliers_low,
+  (SELECT count(*) FROM v{i} WHERE x > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers_high
+FROM (SELECT count(x)::BIGINT AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v{i})"""
+        for i, c in enumerate(TRIMMED)
+    ]
+)
+CAMPAIGN_BOXPLOT_STATS_SQL = (
+    "WITH "
+    + ", ".join(
+        f"v{i} AS (SELECT {c}::DOUBLE AS x FROM campaign_contacts "
+        f"WHERE {c} IS NOT NULL AND NOT isnan({c}::DOUBLE))"
+        for i, c in enumerate(TRIMMED)
+    )
+    + "\n"
+    + CAMPAIGN_BOXPLOT_STATS_SQL
+)

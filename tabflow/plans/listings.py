@@ -28,6 +28,7 @@ from tabflow.operators import features as feat
 from tabflow.operators import impute, models, outliers
 from tabflow.operators.quantiles import grouped_exact_quantiles
 from tabflow.operators.split import keyed_split
+from tabflow.plans import sql_parts
 from tabflow.runtime import write_table
 from tabflow.sources.tables import read_table
 
@@ -433,3 +434,112 @@ def one_hot_keep_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = feat.one_hot_encoder(idx, enc).fit(indexer.transform(train))
     out = encoder.transform(indexer.transform(test))
     return out.select(KEY, *[feat.to_array(c).alias(c) for c in enc])
+
+
+# ------------------------------------------------- DuckDB reference queries
+
+_TYPED = f"""SELECT id, name, host_id, host_name, neighbourhood_group, neighbourhood,
+  latitude::FLOAT::DOUBLE AS latitude, longitude::FLOAT::DOUBLE AS longitude, room_type,
+  {sql_parts.int_text('price')} AS price, {sql_parts.int_text('minimum_nights')} AS minimum_nights,
+  number_of_reviews, last_review, reviews_per_month::FLOAT::DOUBLE AS reviews_per_month,
+  calculated_host_listings_count, availability_365
+FROM listings"""
+
+LISTING_TYPED_COLUMNS_SQL = f"""
+SELECT id::DOUBLE AS id, name, host_id::DOUBLE AS host_id, host_name, neighbourhood_group,
+  neighbourhood, latitude::FLOAT AS latitude, longitude::FLOAT AS longitude, room_type,
+  {sql_parts.int_text('price')} AS price, {sql_parts.int_text('minimum_nights')} AS minimum_nights,
+  number_of_reviews, last_review, reviews_per_month::FLOAT AS reviews_per_month,
+  calculated_host_listings_count, availability_365
+FROM listings
+"""
+
+LISTING_COLUMN_MEANS_SQL = "SELECT " + ", ".join(
+    f"avg({c}::DOUBLE) AS mean_{c}" for c in NUMERIC
+) + f" FROM ({_TYPED})"
+
+_FILLED = (
+    f"SELECT id, neighbourhood_group, neighbourhood, room_type, "
+    + ", ".join(f"coalesce(t.{c}::DOUBLE, m.{c}) AS {c}" for c in NUMERIC)
+    + f" FROM ({_TYPED}) t, (SELECT "
+    + ", ".join(f"avg({c}::DOUBLE) AS {c}" for c in NUMERIC)
+    + f" FROM ({_TYPED})) m"
+)
+
+LISTING_MEAN_IMPUTE_SQL = f"SELECT id, {', '.join(NUMERIC)} FROM ({_FILLED})"
+
+_LTRIM_CTES, _LTRIM_LAST = sql_parts.sequential_trim("base", NUMERIC)
+LISTING_SEQUENTIAL_TRIM_SQL = (
+    f"WITH base AS (SELECT id, {', '.join(NUMERIC)} FROM ({_FILLED})){_LTRIM_CTES} "
+    f"SELECT * FROM {_LTRIM_LAST}"
+)
+
+LISTING_NULL_COUNTS_SQL = sql_parts.union_all(
+    [
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE t.{c} IS NULL)::BIGINT AS nulls, "
+        f"count(*) FILTER (WHERE t.{c} IS NULL AND r.{c} IS NOT NULL)::BIGINT AS cast_nulls "
+        f"FROM ({_TYPED}) t POSITIONAL JOIN listings r"
+        for c in DECLARED_TYPES
+    ]
+)
+
+LISTING_CATEGORY_COUNTS_SQL = """
+SELECT neighbourhood_group, neighbourhood, room_type, count(*)::BIGINT AS listings
+FROM listings GROUP BY ALL
+"""
+
+LISTING_JOINT_MODE_SQL = """
+SELECT neighbourhood_group, neighbourhood, room_type, count(*)::BIGINT AS listings
+FROM listings GROUP BY ALL
+ORDER BY listings DESC, neighbourhood_group NULLS LAST, neighbourhood NULLS LAST, room_type NULLS LAST
+LIMIT 1
+"""
+
+LISTING_JOINT_MODE_COMPLETE_SQL = """
+SELECT neighbourhood_group, neighbourhood, room_type, count(*)::BIGINT AS listings
+FROM listings
+WHERE neighbourhood_group IS NOT NULL AND neighbourhood IS NOT NULL AND room_type IS NOT NULL
+GROUP BY ALL
+ORDER BY listings DESC, neighbourhood_group, neighbourhood, room_type
+LIMIT 1
+"""
+
+LISTING_JOINT_MODE_FILL_SQL = f"""
+WITH m AS ({LISTING_JOINT_MODE_SQL})
+SELECT l.id, coalesce(l.neighbourhood_group, m.neighbourhood_group) AS neighbourhood_group,
+  coalesce(l.neighbourhood, m.neighbourhood) AS neighbourhood,
+  coalesce(l.room_type, m.room_type) AS room_type
+FROM listings l, m
+"""
+
+LISTING_PRICE_RANGE_ROWS_SQL = f"""
+SELECT id, room_type, price FROM ({_TYPED}) WHERE price BETWEEN 50 AND 500
+"""
+
+LISTING_PRICE_PERCENTILES_SQL = f"""
+SELECT room_type, count(price)::BIGINT AS n,
+  quantile_disc(price, 0.01)::INTEGER AS p01, quantile_disc(price, 0.25)::INTEGER AS p25,
+  quantile_disc(price, 0.5)::INTEGER AS p50, quantile_disc(price, 0.75)::INTEGER AS p75,
+  quantile_disc(price, 0.95)::INTEGER AS p95, quantile_disc(price, 0.99)::INTEGER AS p99
+FROM ({_TYPED}) WHERE price IS NOT NULL GROUP BY room_type
+"""
+
+PRICE_RMSE_GROUP_BASELINE_SQL = f"""
+WITH p AS (SELECT price::DOUBLE AS price, avg(price::DOUBLE) OVER (PARTITION BY room_type) AS prediction
+           FROM ({_TYPED}) WHERE price IS NOT NULL)
+SELECT count(*)::BIGINT AS rows, sqrt(avg((price - prediction) ^ 2)) AS rmse,
+  stddev_samp(price) AS label_stddev
+FROM p
+"""
+
+LISTING_CAST_FAILURES_SQL = sql_parts.union_all(
+    [
+        f"""SELECT '{c}' AS column_name, count({c})::BIGINT AS present,
+  count(*) FILTER (WHERE {c} IS NOT NULL AND {sql_parts.int_text(c)} IS NULL)::BIGINT AS failed,
+  count(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL AND {sql_parts.int_text(c)} IS NULL)::BIGINT
+    AS distinct_failed,
+  min({c}) FILTER (WHERE {c} IS NOT NULL AND {sql_parts.int_text(c)} IS NULL) AS example
+FROM listings"""
+        for c in TEXT_TO_INT
+    ]
+)

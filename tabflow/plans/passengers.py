@@ -405,3 +405,108 @@ def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "recall",
         "f1",
     )
+
+
+# ------------------------------------------------- DuckDB reference queries
+
+_COMPLETE = (
+    "SELECT * FROM passengers WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED)
+    + " AND NOT isnan(fare)"
+)
+
+PASSENGER_CONSTANT_FILL_SQL = """
+SELECT passenger_id, coalesce(cabin, 'Unknown') AS cabin, coalesce(boat, 'Unknown') AS boat,
+  coalesce(home_dest, 'Unknown') AS destination
+FROM passengers
+"""
+
+PASSENGER_PREVIEW_SQL = "SELECT * FROM passengers ORDER BY passenger_id LIMIT 20"
+
+PASSENGER_SELECTED_COLUMNS_SQL = "SELECT survived, age, fare FROM passengers"
+
+PASSENGER_RENAMED_COLUMNS_SQL = """
+SELECT passenger_id, pclass, survived, name, sex, age, sibsp, parch, ticket, fare, cabin,
+  embarked, boat, home_dest AS destination
+FROM passengers
+"""
+
+PASSENGER_NULL_COUNTS_SQL = "SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS {'destination' if c == 'home_dest' else c}"
+    for c in [
+        "passenger_id", "pclass", "survived", "name", "sex", "age", "sibsp", "parch",
+        "ticket", "fare", "cabin", "embarked", "boat", "body", "home_dest",
+    ]
+) + " FROM passengers"
+
+PASSENGER_COMPLETE_ROWS_SQL = f"SELECT passenger_id, {', '.join(REQUIRED)} FROM ({_COMPLETE})"
+
+PASSENGER_FARE_PERCENTILE_SQL = f"""
+SELECT count(fare)::BIGINT AS n, quantile_disc(fare, 0.95) AS p95 FROM ({_COMPLETE})
+"""
+
+PASSENGER_FARE_CAP_SQL = f"""
+WITH c AS (SELECT quantile_disc(fare, 0.95) AS cap FROM ({_COMPLETE}))
+SELECT passenger_id,
+  (CASE WHEN fare IS NULL THEN NULL WHEN isnan(fare) OR fare > cap THEN cap ELSE fare END)::FLOAT
+    AS fare
+FROM passengers, c
+"""
+
+PASSENGER_CLEAN_TABLE_SQL = f"""
+WITH k AS ({_COMPLETE}),
+s AS (SELECT quantile_disc(age, 0.5) FILTER (WHERE NOT isnan(age)) AS median_age,
+             quantile_disc(fare, 0.95) AS cap FROM k)
+SELECT passenger_id, pclass, survived, name, sex,
+  CASE WHEN age IS NULL OR isnan(age) THEN median_age ELSE age END AS age,
+  sibsp, parch, ticket,
+  (CASE WHEN fare > cap THEN cap ELSE fare END)::FLOAT AS fare,
+  coalesce(cabin, 'Unknown') AS cabin, embarked, coalesce(boat, 'Unknown') AS boat,
+  coalesce(home_dest, 'Unknown') AS destination
+FROM k, s
+"""
+
+_FIXED = """
+SELECT survived AS label,
+  CASE WHEN sex = 'female' THEN 0.9 ELSE 0.3 END - 0.1 * (pclass - 1) AS score,
+  CASE WHEN CASE WHEN sex = 'female' THEN 0.9 ELSE 0.3 END - 0.1 * (pclass - 1) > 0.5
+       THEN 1 ELSE 0 END AS prediction
+FROM passengers
+"""
+
+CONFUSION_COUNTS_SQL = f"""
+SELECT label, prediction, count(*)::BIGINT AS rows FROM ({_FIXED}) GROUP BY ALL
+"""
+
+PER_CLASS_METRICS_SQL = f"""
+WITH f AS ({_FIXED}),
+c AS (SELECT l.v AS class_label,
+        count(*) FILTER (WHERE f.label = l.v) AS support,
+        count(*) FILTER (WHERE f.prediction = l.v) AS predicted,
+        count(*) FILTER (WHERE f.label = l.v AND f.prediction = l.v) AS tp,
+        count(*) AS total
+      FROM f, (SELECT DISTINCT label AS v FROM f) l GROUP BY l.v),
+p AS (SELECT class_label, support::BIGINT AS support, support / total AS weight,
+        CASE WHEN predicted > 0 THEN tp / predicted ELSE 0 END AS precision,
+        CASE WHEN support > 0 THEN tp / support ELSE 0 END AS recall FROM c)
+SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall)
+               ELSE 0 END AS f1
+FROM p
+"""
+
+CLASSIFICATION_METRICS_FIXED_SCORE_SQL = f"""
+WITH f AS ({_FIXED}),
+s AS (SELECT score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+      FROM f GROUP BY score),
+r AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING
+                                                AND 1 PRECEDING), 0) AS neg_below FROM s),
+auc AS (SELECT CASE WHEN sum(pos) = 0 THEN 0.0 WHEN sum(neg) = 0 THEN 1.0
+                    ELSE sum(pos * (neg_below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS auc FROM r),
+m AS ({PER_CLASS_METRICS_SQL})
+SELECT (SELECT auc FROM auc) AS auc,
+  sum(weight * recall) AS accuracy,
+  sum(weight * precision) AS weighted_precision,
+  sum(weight * recall) AS weighted_recall,
+  sum(weight * f1) AS weighted_f1
+FROM m
+"""

@@ -12,7 +12,7 @@ loses nor repeats files.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -23,30 +23,38 @@ from tabflow.sources import export_files as ex
 RECORD_SCHEMA = "file_name string, line_no int, record string"
 
 
-def split_file_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Split whole landed files into records (a line starts a record when the
-    quotes before it in the file are balanced); header and empty records stay."""
-    for pdf in batches:
-        names, starts, texts = [], [], []
-        for name, content in zip(pdf["file_name"], pdf["content"]):
-            parity, first, buf = 0, 0, []
-            for no, line in enumerate(content.split("\n"), start=1):
-                if parity == 0:
-                    if buf:
-                        names.append(name)
-                        starts.append(first)
-                        texts.append("\n".join(buf))
-                    first, buf = no, [line]
-                else:
-                    buf.append(line)
-                parity = (parity + line.count('"')) % 2
-            if buf:
-                names.append(name)
-                starts.append(first)
-                texts.append("\n".join(buf))
-        yield pd.DataFrame(
-            {"file_name": names, "line_no": pd.Series(starts, dtype="int32"), "record": texts}
-        )
+def record_splitter() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A ``mapInPandas`` function splitting whole landed files into records.
+
+    A line starts a record when the quotes before it in its file are
+    balanced; header and empty records are kept. The function is built here,
+    as a closure, so it ships to Python workers by value.
+    """
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            names, starts, texts = [], [], []
+            for name, content in zip(pdf["file_name"], pdf["content"]):
+                parity, first, buf = 0, 0, []
+                for no, line in enumerate(content.split("\n"), start=1):
+                    if parity == 0:
+                        if buf:
+                            names.append(name)
+                            starts.append(first)
+                            texts.append("\n".join(buf))
+                        first, buf = no, [line]
+                    else:
+                        buf.append(line)
+                    parity = (parity + line.count('"')) % 2
+                if buf:
+                    names.append(name)
+                    starts.append(first)
+                    texts.append("\n".join(buf))
+            yield pd.DataFrame(
+                {"file_name": names, "line_no": pd.Series(starts, dtype="int32"), "record": texts}
+            )
+
+    return split
 
 
 def landed_files(spark: SparkSession, landing_dir: str, pattern: str = "*.csv") -> DataFrame:
@@ -82,7 +90,7 @@ def ingest_exports(
     files = landed_files(spark, landing_dir).where(
         ex.kind_of(F.col("file_name")) == fmt.kind
     )
-    records = files.mapInPandas(split_file_records, RECORD_SCHEMA)
+    records = files.mapInPandas(record_splitter(), RECORD_SCHEMA)
     classified = ex.classify_records(records).where(
         ~F.col("is_header") & ~F.col("is_empty") & F.col("expected").isNotNull()
     )
