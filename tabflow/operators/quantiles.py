@@ -174,9 +174,13 @@ def _histograms(
             key = x
         else:
             key = F.least(F.floor((x - F.lit(lo)) * F.lit(scale)), F.lit(buckets - 1)).cast("double")
-        entries.append(F.struct(F.lit(pid).alias("p"), F.when(inside, key).alias("b"), x.alias("x")))
+        entries.append((F.lit(pid).alias("p"), F.when(inside, key).alias("b"), x.alias("x")))
+    if len(entries) == 1:
+        keyed = df.select(*entries[0])
+    else:
+        keyed = df.select(F.inline(F.array(*[F.struct(*e) for e in entries])))
     rows = (
-        df.select(F.inline(F.filter(F.array(*entries), lambda e: e["b"].isNotNull())))
+        keyed.where(F.col("b").isNotNull())
         .groupBy("p", "b")
         .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
         .collect()
