@@ -20,21 +20,25 @@ from pyspark.sql.types import (
     StringType,
 )
 
-# A plain decimal number with optional sign and surrounding white space.
-_DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
-# Sign and integer digits of such a number.
-_INTEGER_PART = r"^\s*([+-]?)(\d*)"
+# Sign and integer digits of a plain decimal number with surrounding white space.
+_WHOLE_PART = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
+# A decimal number without integer digits, such as ".5": its integer part is 0.
+_FRACTION_ONLY = r"^\s*[+-]?\.\d+\s*$"
 
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 
 
 def text_to_int(c: Column, dtype: DataType = IntegerType()) -> Column:
-    """Integer part of a decimal number written as text, else NULL."""
-    sign = F.regexp_extract(c, _INTEGER_PART, 1)
-    digits = F.regexp_extract(c, _INTEGER_PART, 2)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(c.rlike(_DECIMAL_TEXT), whole.try_cast(dtype)).otherwise(
-        F.lit(None).cast(dtype)
+    """Integer part of a decimal number written as text, else NULL.
+
+    One regular expression serves the usual case; the rare fraction-only
+    text is checked only when that one finds no integer digits.
+    """
+    whole = F.regexp_extract(c, _WHOLE_PART, 1)
+    return (
+        F.when(whole != "", whole.try_cast(dtype))
+        .when(c.rlike(_FRACTION_ONLY), F.lit(0).cast(dtype))
+        .otherwise(F.lit(None).cast(dtype))
     )
 
 

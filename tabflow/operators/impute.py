@@ -60,9 +60,15 @@ def impute_mean(
     changes = {}
     for c in cols:
         x = qcol(c).cast("double")
-        missing = x.isNull() | F.isnan(x) if nan_is_missing else x.isNull()
         m = fitted.get(c)
-        changes[c] = x if m is None else F.when(missing, F.lit(m)).otherwise(x)
+        if m is None:
+            changes[c] = x
+        elif nan_is_missing:
+            changes[c] = F.coalesce(F.nanvl(x, F.lit(None).cast("double")), F.lit(m))
+        else:
+            # coalesce mentions the column once, so an expensive cast below it
+            # is not repeated when later filters are pushed through.
+            changes[c] = F.coalesce(x, F.lit(m))
     return df.withColumns(changes), fitted
 
 

@@ -61,6 +61,7 @@ class _Target:
     below: int = 0
     value: float | None = None
     done: bool = False
+    rows: int | None = None
 
 
 def series_stats(df: DataFrame, series: Sequence[Column]) -> list[tuple[int, float | None, float | None]]:
@@ -146,7 +147,7 @@ def _narrow(t: _Target, rows: list) -> None:
     for row in rows:
         if seen + row["c"] >= need:
             t.below += seen
-            t.lo, t.hi = row["lo"], row["hi"]
+            t.lo, t.hi, t.rows = row["lo"], row["hi"], row["c"]
             if t.lo == t.hi:
                 t.value, t.done = t.lo, True
             return
@@ -163,14 +164,19 @@ def _histograms(
 ) -> dict[tuple[int, float, float], list]:
     """One pass: per distinct (series, range), bucket counts with min and max."""
     probes: dict[tuple[int, float, float], int] = {}
+    few: dict[tuple[int, float, float], bool] = {}
     for t in targets:
-        probes.setdefault((t.series, t.lo, t.hi), len(probes))
+        key = (t.series, t.lo, t.hi)
+        probes.setdefault(key, len(probes))
+        # A range holding few rows is resolved by grouping on the values themselves.
+        small = t.rows is not None and t.rows <= 16 * buckets
+        few[key] = few.get(key, True) and small
     entries = []
     for (i, lo, hi), pid in probes.items():
         x = series[i]
         inside = (x >= F.lit(lo)) & (x <= F.lit(hi))
         scale = buckets / (hi - lo) if hi > lo else math.inf
-        if exact_values or not math.isfinite(scale):
+        if exact_values or few[(i, lo, hi)] or not math.isfinite(scale):
             key = x
         else:
             key = F.least(F.floor((x - F.lit(lo)) * F.lit(scale)), F.lit(buckets - 1)).cast("double")

@@ -39,10 +39,15 @@ def export_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_export(lines: DataFrame, fmt: ex.ExportFormat, name: str) -> DataFrame:
-    """Quarantine malformed records of one kind and write the typed table."""
+    """Quarantine malformed records of one kind and write the typed table.
+
+    Records are rebuilt once and staged as a written table; the quarantine
+    and the typed table both read the staged records.
+    """
     lines = lines.where(ex.kind_of(F.col("file_name")) == fmt.kind)
-    write_table(ex.malformed_records(lines), f"{name}_quarantine")
-    return write_table(ex.read_export(lines, fmt), name)
+    staged = write_table(ex.data_records(lines), f"{name}_records")
+    write_table(ex.malformed_of(staged), f"{name}_quarantine")
+    return write_table(ex.parse_records(ex.good_of(staged, fmt), fmt), name)
 
 
 def listing_export_read(spark: SparkSession, data_dir: str) -> DataFrame:

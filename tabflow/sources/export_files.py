@@ -132,7 +132,8 @@ def assemble_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
     ``n_lines``.
     """
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    base = lines.select(
+    keyed = F.col("file_name").isNotNull() & F.col("line_no").isNotNull()
+    base = lines.where(keyed).select(
         "file_name",
         "line_no",
         "line",
@@ -170,7 +171,7 @@ def assemble_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
     return grouped.select(
         "file_name",
         F.col("record_line").cast("int").alias("line_no"),
-        F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("record"),
+        F.array_join(F.col("parts")["line"], "\n").alias("record"),
         F.size("parts").alias("n_lines"),
     )
 
@@ -206,8 +207,12 @@ def data_records(lines: DataFrame) -> DataFrame:
 
 def malformed_records(lines: DataFrame) -> DataFrame:
     """Records whose field count differs from their file kind's expectation."""
-    recs = data_records(lines)
-    return recs.where(F.col("fields") != F.col("expected")).select(
+    return malformed_of(data_records(lines))
+
+
+def malformed_of(records: DataFrame) -> DataFrame:
+    """The malformed ones among classified data records."""
+    return records.where(F.col("fields") != F.col("expected")).select(
         "file_name", "line_no", "fields", "record"
     )
 
@@ -279,7 +284,12 @@ def parse_records(records: DataFrame, fmt: ExportFormat) -> DataFrame:
 
 def good_records(lines: DataFrame, fmt: ExportFormat) -> DataFrame:
     """Well-formed data records of one kind."""
-    recs = data_records(lines).where(F.col("kind") == fmt.kind)
+    return good_of(data_records(lines), fmt)
+
+
+def good_of(records: DataFrame, fmt: ExportFormat) -> DataFrame:
+    """The well-formed records of one kind among classified data records."""
+    recs = records.where(F.col("kind") == fmt.kind)
     return recs.where(F.col("fields") == F.col("expected"))
 
 
