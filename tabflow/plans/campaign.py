@@ -488,3 +488,45 @@ CAMPAIGN_BOXPLOT_STATS_SQL = (
     + "\n"
     + CAMPAIGN_BOXPLOT_STATS_SQL
 )
+
+CAMPAIGN_OUTLIER_ROWS_SQL = f"""
+WITH base AS ({_WITH_INCOME}),
+f AS ({CAMPAIGN_IQR_FENCES_SQL}),
+flags AS (
+  SELECT base.ID, list_filter([
+    {', '.join(
+        f"CASE WHEN {c} < (SELECT lower FROM f WHERE column_name = '{c}') "
+        f"OR {c} > (SELECT upper FROM f WHERE column_name = '{c}') THEN '{c}' END"
+        for c in TRIMMED
+    )}
+  ], lambda x: x IS NOT NULL) AS outlier_columns
+  FROM base)
+SELECT ID, outlier_columns, len(outlier_columns)::INTEGER AS n_outliers FROM flags
+WHERE len(outlier_columns) > 0
+"""
+
+CAMPAIGN_PROFILE_REPORT_SQL = sql_parts.union_all(
+    [
+        (
+            f"""SELECT {i + 1}::INTEGER AS position, '{c}' AS column_name, '{t}' AS data_type,
+  count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS nulls, count(DISTINCT {c})::BIGINT AS distinct_values,
+  avg({c}) AS mean, stddev_samp({c}) AS stddev, min({c})::DOUBLE AS min_value,
+  max({c})::DOUBLE AS max_value,
+  (SELECT quantile_disc({c}, 0.25) FROM campaign_contacts WHERE NOT isnan({c}::DOUBLE))::DOUBLE AS q1,
+  (SELECT quantile_disc({c}, 0.5) FROM campaign_contacts WHERE NOT isnan({c}::DOUBLE))::DOUBLE AS median,
+  (SELECT quantile_disc({c}, 0.75) FROM campaign_contacts WHERE NOT isnan({c}::DOUBLE))::DOUBLE AS q3,
+  (SELECT count(*) FROM campaign_contacts, (SELECT quantile_disc({c}, 0.25) AS a,
+       quantile_disc({c}, 0.75) AS b FROM campaign_contacts WHERE NOT isnan({c}::DOUBLE)) q
+   WHERE NOT isnan({c}::DOUBLE) AND ({c} < a - 1.5 * (b - a) OR {c} > b + 1.5 * (b - a)))::BIGINT AS outliers
+FROM campaign_contacts"""
+            if numeric
+            else f"""SELECT {i + 1}::INTEGER AS position, '{c}' AS column_name, 'string' AS data_type,
+  count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS nulls, count(DISTINCT {c})::BIGINT AS distinct_values,
+  NULL::DOUBLE AS mean, NULL::DOUBLE AS stddev, NULL::DOUBLE AS min_value, NULL::DOUBLE AS max_value,
+  NULL::DOUBLE AS q1, NULL::DOUBLE AS median, NULL::DOUBLE AS q3, NULL::BIGINT AS outliers
+FROM campaign_contacts"""
+        )
+        for i, (c, numeric) in enumerate(COLUMNS)
+        for t in [{"ID": "bigint", "Income": "double"}.get(c, "int")]
+    ]
+)

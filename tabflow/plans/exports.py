@@ -58,3 +58,43 @@ def listing_export_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_export_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed contact rows from the semicolon-separated campaign exports."""
     return load_export(export_lines(spark, data_dir), ex.CAMPAIGN, "campaign_exports")
+
+
+# ------------------------------------------------- DuckDB reference queries
+
+_RECORDS = """
+WITH l AS (
+  SELECT file_name, line_no, line,
+    coalesce(sum((length(line) - length(replace(line, '"', ''))) % 2) OVER (
+      PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+      % 2 AS before
+  FROM export_lines),
+s AS (SELECT *, sum(CASE WHEN before = 0 THEN 1 ELSE 0 END) OVER (
+        PARTITION BY file_name ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS rec FROM l),
+r AS (SELECT file_name, min(line_no) AS line_no, string_agg(line, chr(10) ORDER BY line_no) AS record
+      FROM s GROUP BY file_name, rec),
+c AS (SELECT *, CASE WHEN starts_with(file_name, 'listings/') THEN 16
+                     WHEN starts_with(file_name, 'campaign/') THEN 24 END AS expected,
+        len(string_split(regexp_replace(record, '"[^"]*(?:""[^"]*)*"', '', 'g'),
+            CASE WHEN starts_with(file_name, 'listings/') THEN ',' ELSE ';' END)) AS fields
+      FROM r WHERE line_no > 1 AND record <> '')
+"""
+
+EXPORT_MALFORMED_RECORDS_SQL = _RECORDS + """
+SELECT file_name, line_no::INTEGER AS line_no, fields::INTEGER AS fields, record FROM c
+WHERE expected IS NOT NULL AND fields <> expected
+"""
+
+EXPORT_FILE_VALIDATION_SQL = _RECORDS + f"""
+, per_file AS (
+  SELECT file_name, count(*)::BIGINT AS lines,
+    coalesce(bool_or(line_no = 1 AND line = CASE
+      WHEN starts_with(file_name, 'listings/') THEN '{ex.LISTINGS.header}'
+      WHEN starts_with(file_name, 'campaign/') THEN '{ex.CAMPAIGN.header}' END), false) AS header_ok
+  FROM export_lines GROUP BY file_name)
+SELECT p.file_name, regexp_extract(p.file_name, '^([^/]+)/', 1) AS kind, p.lines,
+  count(c.record)::BIGINT AS records, count(*) FILTER (WHERE c.fields = c.expected)::BIGINT AS good,
+  count(*) FILTER (WHERE c.record IS NOT NULL AND c.fields <> c.expected)::BIGINT AS bad, p.header_ok
+FROM per_file p LEFT JOIN c USING (file_name)
+GROUP BY p.file_name, p.lines, p.header_ok
+"""

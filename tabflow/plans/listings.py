@@ -302,13 +302,15 @@ def record_state(spark: SparkSession, state: dict, name: str) -> None:
     write_table(outliers.fences_table(spark, state["fences"]), f"{name}_fences")
 
 
+# Columns of the cleaned table, in the listings table's order.
+CLEAN_COLUMNS = [c for c in DECLARED_TYPES if c == KEY or c in CATEGORICAL or c in NUMERIC]
+
+
 def listing_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed, filled and trimmed table the price model trains on."""
     cleaned, state = clean_listings(raw_listings(spark, data_dir))
     record_state(spark, state, "listing_clean")
-    return write_table(
-        cleaned.select(KEY, *CATEGORICAL, *NUMERIC), "listing_clean_table"
-    )
+    return write_table(cleaned.select(*CLEAN_COLUMNS), "listing_clean_table")
 
 
 def listing_price(
@@ -543,3 +545,14 @@ FROM listings"""
         for c in TEXT_TO_INT
     ]
 )
+
+_CLEAN_BASE = f"""SELECT f.id,
+  coalesce(f.neighbourhood_group, m.neighbourhood_group) AS neighbourhood_group,
+  coalesce(f.neighbourhood, m.neighbourhood) AS neighbourhood, f.latitude, f.longitude,
+  coalesce(f.room_type, m.room_type) AS room_type,
+  {', '.join('f.' + c for c in NUMERIC if c not in ('latitude', 'longitude'))}
+FROM ({_FILLED}) f, ({LISTING_JOINT_MODE_SQL}) m"""
+_CTRIM_CTES, _CTRIM_LAST = sql_parts.sequential_trim("base", NUMERIC)
+LISTING_CLEAN_TABLE_SQL = (
+    f"WITH base AS ({_CLEAN_BASE}){_CTRIM_CTES} SELECT {', '.join(CLEAN_COLUMNS)} FROM {_CTRIM_LAST}"
+)

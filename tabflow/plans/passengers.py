@@ -20,6 +20,7 @@ from tabflow.operators import metrics as met
 from tabflow.operators import models, outliers, profile
 from tabflow.operators.quantiles import exact_quantiles
 from tabflow.operators.split import keyed_split, random_split_label
+from tabflow.plans import sql_parts
 from tabflow.runtime import write_table
 from tabflow.sources.tables import read_table
 
@@ -510,3 +511,53 @@ SELECT (SELECT auc FROM auc) AS auc,
   sum(weight * f1) AS weighted_f1
 FROM m
 """
+
+_AGE_FILLED = f"""SELECT k.*, CASE WHEN age IS NULL OR isnan(age) THEN s.m ELSE age END AS age_filled
+FROM ({_COMPLETE}) k,
+     (SELECT quantile_disc(age, 0.5) FILTER (WHERE NOT isnan(age)) AS m FROM ({_COMPLETE})) s"""
+
+PASSENGER_BOXPLOT_STATS_SQL = "WITH v AS (" + sql_parts.union_all(
+    [
+        f"SELECT '{name}' AS column_name, survived, {expr}::DOUBLE AS x FROM ({_AGE_FILLED}) "
+        f"WHERE {expr} IS NOT NULL AND NOT isnan({expr})"
+        for name, expr in [("age", "age_filled"), ("fare", "fare")]
+    ]
+) + """),
+q AS (SELECT column_name, survived, count(*)::BIGINT AS n, quantile_cont(x, 0.25) AS q1,
+        quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3
+      FROM v GROUP BY ALL)
+SELECT q.column_name, q.survived, n, q1, median, q3,
+  min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+  max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+  count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1))::BIGINT AS outliers_low,
+  count(*) FILTER (WHERE x > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers_high
+FROM q JOIN v USING (column_name, survived)
+GROUP BY q.column_name, q.survived, n, q1, median, q3
+"""
+
+# (column, Spark type name) of the passengers table, in table order.
+PASSENGER_SCHEMA = [
+    ("passenger_id", "bigint"), ("pclass", "int"), ("survived", "int"), ("name", "string"),
+    ("sex", "string"), ("age", "double"), ("sibsp", "int"), ("parch", "int"),
+    ("ticket", "string"), ("fare", "double"), ("cabin", "string"), ("embarked", "string"),
+    ("boat", "string"), ("body", "int"), ("home_dest", "string"),
+]
+
+PASSENGER_COLUMN_CATALOG_SQL = sql_parts.union_all(
+    [
+        f"SELECT {i + 1}::INTEGER AS position, '{c}' AS column_name, '{t}' AS data_type, "
+        f"count({c})::BIGINT AS non_null FROM passengers"
+        for i, (c, t) in enumerate(PASSENGER_SCHEMA)
+    ]
+)
+
+PASSENGER_FILL_REPORT_SQL = sql_parts.union_all(
+    [
+        f"SELECT '{'destination' if c == 'home_dest' else c}' AS column_name, "
+        f"(SELECT count(*) FROM passengers WHERE {c} IS NULL)::BIGINT AS nulls_before, "
+        f"0::BIGINT AS nulls_after, (SELECT count(*) FROM passengers)::BIGINT AS rows_before, "
+        f"(SELECT count(*) FROM ({_COMPLETE}))::BIGINT AS rows_after"
+        for c, _ in PASSENGER_SCHEMA
+        if c != "body"
+    ]
+)

@@ -23,6 +23,8 @@ def duck(data_dir: str, sql: str):
 def _norm(v, digits: int):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x, digits) for x in list(v))
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"

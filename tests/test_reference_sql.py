@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tabflow.plans import campaign as c
+from tabflow.plans import exports as e
 from tabflow.plans import listings as l
 from tabflow.plans import passengers as p
 from tabflow.plans import splits as s
@@ -55,3 +56,20 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
+
+
+MORE = [
+    (l.listing_clean_table, l.LISTING_CLEAN_TABLE_SQL),
+    (p.passenger_boxplot_stats, p.PASSENGER_BOXPLOT_STATS_SQL),
+    (p.passenger_column_catalog, p.PASSENGER_COLUMN_CATALOG_SQL),
+    (p.passenger_fill_report, p.PASSENGER_FILL_REPORT_SQL),
+    (c.campaign_outlier_rows, c.CAMPAIGN_OUTLIER_ROWS_SQL),
+    (c.campaign_profile_report, c.CAMPAIGN_PROFILE_REPORT_SQL),
+    (e.export_malformed_records, e.EXPORT_MALFORMED_RECORDS_SQL),
+    (e.export_file_validation, e.EXPORT_FILE_VALIDATION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[f.__name__ for f, _ in MORE])
+def test_more_jobs_match_reference_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sql, sf001)
