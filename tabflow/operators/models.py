@@ -24,9 +24,10 @@ IMPORTANCE_SCHEMA = StructType(
 def spread(df: DataFrame) -> DataFrame:
     """Training rows over at least as many partitions as the cluster runs tasks.
 
-    Optimisers and tree learners run one task per partition in every pass;
-    a small input read from few files would leave most cores idle. Inputs
-    that already have enough partitions are left as they are (no shuffle).
+    Tree learners run one task per partition in every pass, each doing real
+    work, so a small input read from few files would leave most cores idle.
+    Inputs that already have enough partitions are left as they are (no
+    shuffle).
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
@@ -44,7 +45,7 @@ def fit_logistic(
     settings = {"regParam": 0.0, "elasticNetParam": 0.0, "maxIter": 100, "tol": 1e-6}
     settings.update(params)
     lr = LogisticRegression(featuresCol=features, labelCol=label, **settings)
-    return lr.fit(spread(train.withColumn(label, F.col(label).cast("double"))))
+    return lr.fit(train.withColumn(label, F.col(label).cast("double")))
 
 
 def predict_logistic(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:

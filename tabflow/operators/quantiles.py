@@ -184,7 +184,8 @@ def _histograms(
     if len(entries) == 1:
         keyed = df.select(*entries[0])
     else:
-        keyed = df.select(F.inline(F.array(*[F.struct(*e) for e in entries])))
+        stacked = F.explode(F.array(*[F.struct(*e) for e in entries])).alias("e")
+        keyed = df.select(stacked).select("e.p", "e.b", "e.x")
     rows = (
         keyed.where(F.col("b").isNotNull())
         .groupBy("p", "b")

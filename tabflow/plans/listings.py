@@ -104,17 +104,17 @@ def listing_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         c: F.col(c).isNotNull() & cast_column(F.col(c), StringType(), IntegerType()).isNull()
         for c in TEXT_TO_INT
     }
-    quarantine = raw.select(
-        F.col(KEY),
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.when(failed[c], F.col(c)).alias("raw_value"))
-                    for c in TEXT_TO_INT
-                ]
-            )
-        ),
-    ).where(F.col("raw_value").isNotNull())
+    cells = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.when(failed[c], F.col(c)).alias("raw_value"))
+            for c in TEXT_TO_INT
+        ]
+    )
+    quarantine = (
+        raw.select(F.col(KEY), F.explode(cells).alias("cell"))
+        .select(KEY, "cell.column_name", "cell.raw_value")
+        .where(F.col("raw_value").isNotNull())
+    )
     write_table(quarantine, "listing_cast_quarantine")
     aggs = []
     for i, c in enumerate(TEXT_TO_INT):

@@ -307,24 +307,33 @@ def infer_types(lines: DataFrame) -> DataFrame:
     values. One aggregation over all fields, partial before the shuffle.
     """
     recs = data_records(lines).where(F.col("fields") == F.col("expected"))
-    width = max(f.width for f in FORMATS)
-    text_schema = ", ".join(f"`c{i}` string" for i in range(width))
-    parts = []
+    # Each record is parsed once, with the layout of its own kind, in its
+    # own projection, so the cells below reuse the parsed fields.
+    parsed = recs.select(
+        "kind",
+        *[
+            F.when(
+                F.col("kind") == fmt.kind,
+                F.from_csv(
+                    F.col("record"),
+                    ", ".join(f"`c{i}` string" for i in range(fmt.width)),
+                    {"sep": fmt.sep, "escape": '"'},
+                ),
+            ).alias(fmt.kind)
+            for fmt in FORMATS
+        ],
+    )
+    cells = None
     for fmt in FORMATS:
-        sub = recs.where(F.col("kind") == fmt.kind).select(
-            F.lit(fmt.kind).alias("kind"),
-            F.from_csv(F.col("record"), text_schema, {"sep": fmt.sep, "escape": '"'}).alias("f"),
-        )
-        cells = F.array(
+        row_cells = F.array(
             *[
-                F.struct(F.lit(i + 1).alias("position"), F.col(f"f.c{i}").alias("v"))
+                F.struct(F.lit(i + 1).alias("position"), F.col(fmt.kind)[f"c{i}"].alias("v"))
                 for i in range(fmt.width)
             ]
         )
-        parts.append(sub.select("kind", F.inline(cells)))
-    cells = parts[0]
-    for p in parts[1:]:
-        cells = cells.unionByName(p)
+        kind = F.col("kind") == fmt.kind
+        cells = F.when(kind, row_cells) if cells is None else cells.when(kind, row_cells)
+    cells = parsed.select("kind", F.explode(cells).alias("cell")).select("kind", "cell.*")
     v = F.nullif(F.col("v"), F.lit(""))
     is_int = v.rlike(r"^[+-]?\d+$")
     stats = cells.groupBy("kind", "position").agg(
@@ -335,8 +344,13 @@ def infer_types(lines: DataFrame) -> DataFrame:
         F.count_if(v.isNotNull() & v.try_cast("double").isNull()).alias("not_double"),
         F.count_if(
             v.isNotNull()
-            & F.try_to_timestamp(v, F.lit("yyyy-MM-dd")).isNull()
-            & F.try_to_timestamp(v, F.lit("dd-MM-yyyy")).isNull()
+            & ~(
+                v.rlike(r"^\d{1,4}-\d{1,2}-\d{1,4}$")
+                & (
+                    F.try_to_timestamp(v, F.lit("yyyy-MM-dd")).isNotNull()
+                    | F.try_to_timestamp(v, F.lit("dd-MM-yyyy")).isNotNull()
+                )
+            )
         ).alias("not_date"),
         F.count_if(v.isNotNull() & ~F.lower(v).isin("true", "false")).alias("not_bool"),
     )
