@@ -186,3 +186,14 @@ def cap_at_quantile(
     if cap is None:
         cap = exact_quantiles(df, [col], [p])[col][1][0]
     return df.withColumn(col, cap_expr(qcol(col), cap, as_type)), cap
+
+
+def iqr_bounds(
+    df: DataFrame, cols: Sequence[str], k: float = 1.5, relative_error: float = 0.01
+) -> DataFrame:
+    """Per column: quartiles and the ``k * IQR`` fences, as a small table.
+
+    Rank-approximate quartiles at ``relative_error > 0`` (one sketch pass),
+    exact at 0.
+    """
+    return fences_table(df, iqr_fences(df, cols, k, relative_error)).drop("step")

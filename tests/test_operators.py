@@ -266,3 +266,14 @@ def test_column_catalog_and_rename(spark):
     assert renamed.columns == ["a", "destination", "c"]
     cat = [tuple(r) for r in cols_ops.column_catalog(df).collect()]
     assert cat == [(1, "a", "int", 1), (2, "home.dest", "string", 0), (3, "c", "string", 1)]
+
+
+def test_single_metric_tables_and_iqr_bounds(spark):
+    df = spark.createDataFrame(METRIC_ROWS, "score double, label int, prediction int")
+    assert metrics.accuracy(df, "label", "prediction").first()[0] == pytest.approx(0.625)
+    assert metrics.weighted_recall(df, "label", "prediction").first()[0] == pytest.approx(0.625)
+    assert metrics.weighted_precision(df, "label", "prediction").first()[0] == pytest.approx(0.65625)
+    assert metrics.weighted_f1(df, "label", "prediction").first()[0] == pytest.approx(0.630952, abs=1e-6)
+    pairs = spark.createDataFrame(TRIM_ROWS, "a int, b int")
+    exact = {r.column_name: (r.q1, r.q3, r.lower, r.upper) for r in outliers.iqr_bounds(pairs, ["a"], relative_error=0).collect()}
+    assert exact == {"a": (3.0, 7.0, -3.0, 13.0)}
