@@ -123,13 +123,20 @@ def _by_kind(file_name: Column, pick) -> Column:
     return expr
 
 
-def assemble_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
+def assemble_records(
+    lines: DataFrame, block_lines: int = 65536, max_record_lines: int = 10000
+) -> DataFrame:
     """Rebuild records from physical lines.
 
     Input: ``file_name``, ``line_no``, ``line``. Output: one row per record
     (header and empty records included) with ``file_name``, ``line_no`` (the
-    record's first line), ``record`` (its lines joined by line breaks) and
-    ``n_lines``.
+    record's first line), ``record`` (its lines joined by line breaks),
+    ``n_lines`` and ``truncated``.
+
+    An unclosed quote would make the rest of its file one record; only its
+    first ``max_record_lines`` lines are gathered (``n_lines`` still counts
+    them all and ``truncated`` flags it), so no task ever holds a whole file.
+    Such a record has the wrong field count and lands in quarantine.
     """
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     keyed = F.col("file_name").isNotNull() & F.col("line_no").isNotNull()
@@ -165,14 +172,17 @@ def assemble_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
         "record_line",
         F.coalesce(F.max(F.when(starts, F.col("line_no"))).over(upto), F.col("prev_start")),
     )
+    kept = F.col("line_no") - F.col("record_line") < F.lit(max_record_lines)
     grouped = tagged.groupBy("file_name", "record_line").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts")
+        F.array_sort(F.collect_list(F.when(kept, F.struct("line_no", "line")))).alias("parts"),
+        F.count(F.lit(1)).alias("n_lines"),
     )
     return grouped.select(
         "file_name",
         F.col("record_line").cast("int").alias("line_no"),
         F.array_join(F.col("parts")["line"], "\n").alias("record"),
-        F.size("parts").alias("n_lines"),
+        F.col("n_lines").cast("int").alias("n_lines"),
+        (F.col("n_lines") > F.lit(max_record_lines)).alias("truncated"),
     )
 
 
@@ -183,9 +193,16 @@ def field_count(record: Column, sep: str) -> Column:
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Add ``kind``, ``expected`` and ``fields`` and flag header and empty records."""
+    """Add ``kind``, ``expected`` and ``fields`` and flag header and empty records.
+
+    A truncated record (see :func:`assemble_records`) never counts as well formed.
+    """
     kind = kind_of(F.col("file_name"))
-    fields = _by_kind(F.col("file_name"), lambda fmt: field_count(F.col("record"), fmt.sep))
+    counted = _by_kind(F.col("file_name"), lambda fmt: field_count(F.col("record"), fmt.sep))
+    if "truncated" in records.columns:
+        fields = F.when(F.col("truncated"), F.lit(-1)).otherwise(counted)
+    else:
+        fields = counted
     expected = _by_kind(F.col("file_name"), lambda fmt: F.lit(fmt.width))
     return records.select(
         "*",

@@ -107,3 +107,16 @@ def test_stream_ingest_equals_batch_read_across_restarts(spark, sf001, tmp_path)
     batch = ex.read_export(lines, ex.LISTINGS)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_runaway_record_is_bounded_and_quarantined(spark):
+    # Made-up file whose second line opens a quote that never closes.
+    rows = [HEADER, '1,"never closed,7,Ann'] + [f"{i},x,9,Cy,East" for i in range(3, 40)]
+    data = [("listings/b.csv", i + 1, line) for i, line in enumerate(rows)]
+    lines = spark.createDataFrame(data, "file_name string, line_no int, line string")
+    recs = ex.assemble_records(lines, max_record_lines=5).where("line_no = 2").first()
+    assert recs.n_lines == len(rows) - 1 and recs.truncated and recs.record.count("\n") == 4
+    bad = ex.malformed_records(lines).collect()
+    assert [r.line_no for r in bad] == [2] and bad[0].fields != ex.LISTINGS.width
+    capped = ex.classify_records(ex.assemble_records(lines, max_record_lines=5))
+    assert capped.where("line_no = 2").first().fields == -1
