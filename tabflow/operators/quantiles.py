@@ -319,6 +319,116 @@ __all__ = [
 ]
 
 
+def grouped_select_ranks(
+    df: DataFrame,
+    values: Sequence[Column],
+    by: Column,
+    ranks: Callable[[int], Sequence[int]],
+    max_groups: int = 1000,
+    buckets: int = DEFAULT_BUCKETS,
+) -> list[tuple[object, list[tuple[int, list[float | None]]]]]:
+    """Exact values at ranks ``ranks(n)`` of each value column within each group.
+
+    One aggregation finds each group's count and range per column (at most
+    ``max_groups`` groups, checked). Every refinement pass then looks up the
+    open bucket ranges of a row's own group in a small map keyed by the
+    group, so a pass costs rows x targets per group, whatever the number of
+    groups. NULL is a group of its own. Returns, per group in sorted order,
+    (group, [(count, values) per value column]).
+    """
+    aggs = []
+    for j, x in enumerate(values):
+        aggs += [F.count(x).alias(f"n{j}"), F.min(x).alias(f"lo{j}"), F.max(x).alias(f"hi{j}")]
+    found = df.groupBy(by.alias("g")).agg(*aggs).limit(max_groups + 1).collect()
+    if len(found) > max_groups:
+        raise ValueError(f"more than {max_groups} groups")
+    found.sort(key=lambda r: (r["g"] is None, r["g"]))
+    groups = [r["g"] for r in found]
+    gtype = df.select(by.alias("g")).schema["g"].dataType
+    targets: list[_Target] = []
+    wanted: dict[tuple[int, int], list[int]] = {}
+    counts: dict[tuple[int, int], int] = {}
+    for gi, row in enumerate(found):
+        for j in range(len(values)):
+            n, lo, hi = row[f"n{j}"], row[f"lo{j}"], row[f"hi{j}"]
+            sid = gi * len(values) + j
+            counts[(gi, j)] = n
+            wanted[(gi, j)] = list(ranks(n)) if n else []
+            if n:
+                targets += _new_targets(sid, wanted[(gi, j)], n, lo, hi)
+    passes = 0
+    while any(not t.done for t in targets):
+        passes += 1
+        open_targets = [t for t in targets if not t.done]
+        probes: dict[tuple[int, float, float], int] = {}
+        few: dict[tuple[int, float, float], bool] = {}
+        for t in open_targets:
+            key = (t.series, t.lo, t.hi)
+            probes.setdefault(key, len(probes))
+            small = t.rows is not None and t.rows <= 16 * buckets
+            few[key] = few.get(key, True) and small
+        specs: dict[int, list[Column]] = {}
+        for (sid, lo, hi), pid in probes.items():
+            scale = buckets / (hi - lo) if hi > lo else math.inf
+            exact = passes > _MAX_PASSES or few[(sid, lo, hi)] or not math.isfinite(scale)
+            specs.setdefault(sid, []).append(
+                F.struct(
+                    F.lit(pid).alias("pid"),
+                    F.lit(float(lo)).alias("lo"),
+                    F.lit(float(hi)).alias("hi"),
+                    F.lit(None if exact else scale).cast("double").alias("scale"),
+                )
+            )
+        cells = []
+        for j, x in enumerate(values):
+            entries = []
+            for gi, g in enumerate(groups):
+                sid = gi * len(values) + j
+                if sid in specs:
+                    entries += [F.struct(F.lit(g).cast(gtype).alias("k")), F.array(*specs[sid])]
+            if not entries:
+                continue
+            lookup = F.try_element_at(F.create_map(*entries), F.struct(by.alias("k")))
+            cells.append(F.coalesce(F.transform(lookup, _bucketer(x, buckets)), F.array()))
+        keyed = df.select(F.explode(F.flatten(F.array(*cells))).alias("e")).select("e.p", "e.b", "e.x")
+        rows = (
+            keyed.where(F.col("b").isNotNull())
+            .groupBy("p", "b")
+            .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+            .collect()
+        )
+        by_pid: dict[int, list] = {}
+        for row in rows:
+            by_pid.setdefault(row["p"], []).append(row)
+        for t in open_targets:
+            hist = sorted(by_pid.get(probes[(t.series, t.lo, t.hi)], []), key=lambda r: r["b"])
+            _narrow(t, hist)
+    found_values = {(t.series, t.rank): t.value for t in targets}
+    out = []
+    for gi, g in enumerate(groups):
+        per_col = []
+        for j in range(len(values)):
+            sid = gi * len(values) + j
+            per_col.append(
+                (counts[(gi, j)], [found_values.get((sid, r)) for r in wanted[(gi, j)]])
+            )
+        out.append((g, per_col))
+    return out
+
+
+def _bucketer(x: Column, buckets: int) -> Callable[[Column], Column]:
+    """Per looked-up spec: the row's probe id, bucket (or exact value) and value."""
+
+    def bucket(spec: Column) -> Column:
+        inside = (x >= spec["lo"]) & (x <= spec["hi"])
+        key = F.when(spec["scale"].isNull(), x).otherwise(
+            F.least(F.floor((x - spec["lo"]) * spec["scale"]), F.lit(buckets - 1)).cast("double")
+        )
+        return F.struct(spec["pid"].alias("p"), F.when(inside, key).alias("b"), x.alias("x"))
+
+    return bucket
+
+
 def grouped_exact_quantiles(
     df: DataFrame,
     col: str,
@@ -328,17 +438,9 @@ def grouped_exact_quantiles(
 ) -> list[tuple[object, int, list[float | None]]]:
     """Exact quantiles of ``col`` per value of a low-cardinality column ``by``.
 
-    NULL in ``by`` is a group of its own. Every group's ranks are resolved
-    in the same passes; the number of groups is checked against
-    ``max_groups`` before any work is done.
+    NULL in ``by`` is a group of its own; see :func:`grouped_select_ranks`.
     """
-    found = df.select(qcol(by)).distinct().limit(max_groups + 1).collect()
-    if len(found) > max_groups:
-        raise ValueError(f"{by} has more than {max_groups} values")
-    groups = sorted((r[0] for r in found), key=lambda v: (v is None, v))
-    base = present_values(df, col)
-    series = [F.when(qcol(by).eqNullSafe(F.lit(g)), base) for g in groups]
-    counts, values = select_ranks(
-        df, series, [_rank_fn(probs)] * len(series), _bounds(df, series, None)
+    result = grouped_select_ranks(
+        df, [present_values(df, col)], qcol(by), _rank_fn(probs), max_groups
     )
-    return [(g, counts[i], values[i]) for i, g in enumerate(groups)]
+    return [(g, cols[0][0], cols[0][1] if cols[0][0] else [None] * len(probs)) for g, cols in result]
