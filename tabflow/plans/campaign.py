@@ -530,3 +530,39 @@ FROM campaign_contacts"""
         for t in [{"ID": "bigint", "Income": "double"}.get(c, "int")]
     ]
 )
+
+
+# -------------------------------------------------------- enrolment months
+
+# Enrolment dates are stored as day-month-year text, some as year-month-day.
+ENROLMENT_FORMATS = ["dd-MM-yyyy", "yyyy-MM-dd"]
+
+
+def enrolment_date(text: F.Column) -> F.Column:
+    """Enrolment date from text in either stored format; NULL when neither fits."""
+    parsed = [F.to_date(F.try_to_timestamp(text, F.lit(fmt))) for fmt in ENROLMENT_FORMATS]
+    return F.coalesce(*parsed)
+
+
+def campaign_enrolment_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts, responders and response rate per enrolment month.
+
+    Both stored date formats are read; text in neither format forms the
+    NULL month. Repeated rows count each time.
+    """
+    df = contacts(spark, data_dir)
+    month = F.trunc(enrolment_date(F.col("Dt_Customer")), "month")
+    return df.groupBy(month.alias("enrol_month")).agg(
+        F.count(F.lit(1)).alias("contacts"),
+        F.coalesce(F.sum("Response"), F.lit(0)).cast("bigint").alias("responses"),
+        F.avg(F.col("Response").cast("double")).alias("response_rate"),
+    )
+
+
+CAMPAIGN_ENROLMENT_MONTHS_SQL = """
+SELECT date_trunc('month', coalesce(try_strptime(Dt_Customer, '%d-%m-%Y'),
+                                    try_strptime(Dt_Customer, '%Y-%m-%d')))::DATE AS enrol_month,
+  count(*)::BIGINT AS contacts, coalesce(sum(Response), 0)::BIGINT AS responses,
+  avg(Response::DOUBLE) AS response_rate
+FROM campaign_contacts GROUP BY 1
+"""

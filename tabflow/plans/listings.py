@@ -556,3 +556,36 @@ _CTRIM_CTES, _CTRIM_LAST = sql_parts.sequential_trim("base", NUMERIC)
 LISTING_CLEAN_TABLE_SQL = (
     f"WITH base AS ({_CLEAN_BASE}){_CTRIM_CTES} SELECT {', '.join(CLEAN_COLUMNS)} FROM {_CTRIM_LAST}"
 )
+
+
+# ------------------------------------------------------- host concentration
+
+TOP_HOSTS = 20
+
+
+def listing_host_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts holding the most listings, with their share of all listing rows.
+
+    A top-k report (the limit is the feature): one host can hold a large
+    share of the table, which is the skew every per-host job must absorb.
+    The per-host counts aggregate partially before the shuffle, so the hot
+    host costs one partial row per task; the top k is chosen without a full
+    sort. Ties go to the smaller host id; repeated rows count each time.
+    """
+    raw = raw_listings(spark, data_dir)
+    total = raw.count()
+    per_host = raw.groupBy("host_id").agg(F.count(F.lit(1)).alias("listings"))
+    top = per_host.orderBy(F.col("listings").desc(), F.col("host_id").asc_nulls_last()).limit(TOP_HOSTS)
+    return top.select(
+        "host_id",
+        "listings",
+        (F.col("listings") / F.lit(float(total) if total else None)).alias("share"),
+    )
+
+
+LISTING_HOST_CONCENTRATION_SQL = f"""
+SELECT host_id, count(*)::BIGINT AS listings,
+  count(*) / (SELECT count(*) FROM listings)::DOUBLE AS share
+FROM listings GROUP BY host_id
+ORDER BY listings DESC, host_id NULLS LAST LIMIT {TOP_HOSTS}
+"""

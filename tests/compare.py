@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from pathlib import Path
 
@@ -25,6 +26,9 @@ def _norm(v, digits: int):
         return None
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
         return tuple(_norm(x, digits) for x in list(v))
+    if isinstance(v, (datetime.date, pd.Timestamp)):
+        ts = pd.Timestamp(v)
+        return ts.date().isoformat() if ts == ts.normalize() else ts.isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"

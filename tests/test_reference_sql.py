@@ -67,6 +67,8 @@ MORE = [
     (c.campaign_profile_report, c.CAMPAIGN_PROFILE_REPORT_SQL),
     (e.export_malformed_records, e.EXPORT_MALFORMED_RECORDS_SQL),
     (e.export_file_validation, e.EXPORT_FILE_VALIDATION_SQL),
+    (l.listing_host_concentration, l.LISTING_HOST_CONCENTRATION_SQL),
+    (c.campaign_enrolment_months, c.CAMPAIGN_ENROLMENT_MONTHS_SQL),
 ]
 
 
