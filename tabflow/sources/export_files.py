@@ -150,11 +150,26 @@ def assemble_records(
     in_block = Window.partitionBy("file_name", "block").orderBy("line_no")
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     local = base.withColumn("lp", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2)
-    # Per block: its parity and its last record start under either incoming parity.
-    blocks = local.groupBy("file_name", "block").agg(
-        (F.sum("odd") % 2).alias("bp"),
-        F.max(F.when(F.col("lp") == 0, F.col("line_no"))).alias("ls0"),
-        F.max(F.when(F.col("lp") == 1, F.col("line_no"))).alias("ls1"),
+    # Per block, without a window: its parity, its last line and its last two
+    # quote-unbalanced lines. The parity before the last line is q, so the last
+    # line is the last record start when the block is entered with parity q;
+    # otherwise it is the last unbalanced line before the last line. Only
+    # these few values per block cross the shuffle.
+    per_block = base.groupBy("file_name", "block").agg(
+        F.sum("odd").alias("k"),
+        F.max("line_no").alias("last"),
+        F.max_by("odd", "line_no").alias("last_odd"),
+        F.array_sort(F.collect_list(F.when(F.col("odd") == 1, F.col("line_no")))).alias("odds"),
+    )
+    q = (F.col("k") - F.col("last_odd")) % 2
+    m = F.when(F.col("last_odd") == 1, F.element_at("odds", -2)).otherwise(F.element_at("odds", -1))
+    m = F.when(F.size("odds") >= F.when(F.col("last_odd") == 1, 2).otherwise(1), m)
+    blocks = per_block.select(
+        "file_name",
+        "block",
+        (F.col("k") % 2).alias("bp"),
+        F.when(q == 0, F.col("last")).otherwise(m).alias("ls0"),
+        F.when(q == 1, F.col("last")).otherwise(m).alias("ls1"),
     )
     across = Window.partitionBy("file_name").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1

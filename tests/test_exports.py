@@ -120,3 +120,37 @@ def test_runaway_record_is_bounded_and_quarantined(spark):
     assert [r.line_no for r in bad] == [2] and bad[0].fields != ex.LISTINGS.width
     capped = ex.classify_records(ex.assemble_records(lines, max_record_lines=5))
     assert capped.where("line_no = 2").first().fields == -1
+
+
+def _python_records(lines):
+    """Record starts and texts by the quote-parity rule, in plain Python."""
+    out, parity, start, buf = {}, 0, None, []
+    for no, line in lines:
+        if parity == 0:
+            if buf:
+                out[start] = "\n".join(buf)
+            start, buf = no, [line]
+        else:
+            buf.append(line)
+        parity = (parity + line.count('"')) % 2
+    if buf:
+        out[start] = "\n".join(buf)
+    return out
+
+
+def test_assembly_matches_python_for_any_block_size(spark):
+    import random
+
+    rng = random.Random(11)
+    data, expected = [], {}
+    for f in range(6):
+        # Made-up lines with random quote counts, blank lines and quoted breaks.
+        lines = [(i + 1, "".join(rng.choice(['"', "a", ",", " ", '""']) for _ in range(rng.randint(0, 6))))
+                 for i in range(rng.randint(1, 40))]
+        name = f"listings/f{f}.csv"
+        data += [(name, no, text) for no, text in lines]
+        expected.update({(name, s): t for s, t in _python_records(lines).items()})
+    df = spark.createDataFrame(data, "file_name string, line_no int, line string")
+    for block in (1, 2, 3, 7):
+        got = {(r.file_name, r.line_no): r.record for r in ex.assemble_records(df, block_lines=block).collect()}
+        assert got == expected, block
