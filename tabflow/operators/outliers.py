@@ -21,7 +21,7 @@ from tabflow.operators.quantiles import (
     approx_quantiles,
     exact_quantiles,
     present_values,
-    series_stats,
+    sketch_brackets,
 )
 
 
@@ -71,12 +71,12 @@ def _make_fence(col: str, n: int, q1: float | None, q3: float | None, k: float)
 
 
 def _quartiles(
-    df: DataFrame, cols: Sequence[str], relative_error: float, bounds=None
+    df: DataFrame, cols: Sequence[str], relative_error: float, bounds=None, seeds=None
 ) -> dict[str, tuple[int, list]]:
     if relative_error and relative_error > 0:
         rows = approx_quantiles(df, cols, [0.25, 0.75], relative_error).collect()
         return {r["column_name"]: (r["n"], list(r["quantiles"] or [None, None])) for r in rows}
-    return exact_quantiles(df, cols, [0.25, 0.75], bounds=bounds)
+    return exact_quantiles(df, cols, [0.25, 0.75], bounds=bounds, seeds=seeds)
 
 
 def iqr_fences(
@@ -85,6 +85,7 @@ def iqr_fences(
     k: float = 1.5,
     relative_error: float = 0.0,
     bounds: Sequence[tuple[float | None, float | None]] | None = None,
+    seeds=None,
 ) -> list[Fence]:
     """Fences of every column from the same rows, all columns together.
 
@@ -93,7 +94,7 @@ def iqr_fences(
     ``bounds`` optionally gives each column's value range (see
     :func:`tabflow.operators.quantiles.exact_quantiles`).
     """
-    quart = _quartiles(df, cols, relative_error, bounds)
+    quart = _quartiles(df, cols, relative_error, bounds, seeds)
     return [_make_fence(c, quart[c][0], quart[c][1][0], quart[c][1][1], k) for c in cols]
 
 
@@ -135,15 +136,19 @@ def remove_outliers_iqr(
         work = work.persist(StorageLevel.MEMORY_AND_DISK)
     fences: list[Fence] = []
     try:
-        # Value ranges over the starting rows bound every later subset, so one
-        # pass serves all columns and each column's count comes from its
-        # first histogram.
+        # One sketch pass over the starting rows seeds every column's first
+        # brackets; trimming earlier columns shifts the rows a little, so the
+        # brackets are wide, and a miss only costs one more pass. Each
+        # column's count comes from its first histogram.
         exact = not (relative_error and relative_error > 0)
-        ranges = series_stats(work, [present_values(work, c) for c in cols]) if exact else None
+        seeds = (
+            sketch_brackets(work, [present_values(work, c) for c in cols], [0.25, 0.75], 0.02)
+            if exact
+            else None
+        )
         current = work
         for i, c in enumerate(cols):
-            bounds = [(ranges[i][1], ranges[i][2])] if exact else None
-            fence = iqr_fences(current, [c], k, relative_error, bounds)[0]
+            fence = iqr_fences(current, [c], k, relative_error, seeds=[seeds[i]] if exact else None)[0]
             fences.append(fence)
             current = current.where(fence.keeps())
             if fence.lower is None:

@@ -62,6 +62,7 @@ class _Target:
     value: float | None = None
     done: bool = False
     rows: int | None = None
+    spill: bool = False
 
 
 def series_stats(df: DataFrame, series: Sequence[Column]) -> list[tuple[int, float | None, float | None]]:
@@ -79,6 +80,7 @@ def select_ranks(
     ranks: Sequence[Sequence[int] | Callable[[int], Sequence[int]]],
     stats: Sequence[tuple[int | None, float | None, float | None]] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    seeds: Sequence[Sequence[tuple[float, float, int]] | None] | None = None,
 ) -> tuple[list[int], list[list[float | None]]]:
     """Exact values at 1-based ascending ranks of each series.
 
@@ -87,6 +89,11 @@ def select_ranks(
     None when unknown) and bounds ``lo <= every value <= hi``; wider bounds
     than the true min and max are fine. Ranks may be a function of the count,
     which the first pass then measures. Ranks outside ``1..n`` give None.
+
+    ``seeds`` optionally gives, per series, one first bracket per wanted
+    rank, as (lo, hi, estimated rows inside), for instance from an
+    approximate sketch. A bracket may miss its target: the first pass also
+    counts the values on either side, so a miss only costs a pass.
     Returns the counts and the values.
     """
     if stats is None:
@@ -98,30 +105,52 @@ def select_ranks(
         counts.append(n or 0)
         if lo is None or hi is None or n == 0:
             continue
-        if n is None or callable(ranks[i]):
+        if n is None or callable(ranks[i]) or (seeds is not None and seeds[i]):
             pending.append(i)
         else:
             targets += _new_targets(i, ranks[i], n, lo, hi)
-    first = [_Target(series=i, rank=0, lo=stats[i][1], hi=stats[i][2]) for i in pending]
+    first: list[_Target] = []
+    for i in pending:
+        brackets = seeds[i] if seeds is not None and seeds[i] else None
+        if brackets:
+            first += [
+                _Target(series=i, rank=j, lo=blo, hi=bhi, rows=est, spill=True)
+                for j, (blo, bhi, est) in enumerate(brackets)
+            ]
+        else:
+            first.append(_Target(series=i, rank=-1, lo=stats[i][1], hi=stats[i][2]))
     if first:
         hist = _histograms(df, series, first, buckets, exact_values=False)
+        by_series: dict[int, list[_Target]] = {}
         for t in first:
-            rows = hist.get((t.series, t.lo, t.hi), [])
-            n = sum(r["c"] for r in rows)
-            counts[t.series] = n
-            wanted = ranks[t.series](n) if callable(ranks[t.series]) else ranks[t.series]
-            fresh = _new_targets(t.series, wanted, n, t.lo, t.hi)
-            for f in fresh:
-                if not f.done:
-                    _narrow(f, rows)
-            targets += fresh
+            by_series.setdefault(t.series, []).append(t)
+        for i, probes in by_series.items():
+            n = sum(r["c"] for r in hist.get(_probe_key(probes[0]), []))
+            counts[i] = n
+            wanted = ranks[i](n) if callable(ranks[i]) else ranks[i]
+            if probes[0].rank == -1:
+                fresh = _new_targets(i, wanted, n, probes[0].lo, probes[0].hi)
+                for f in fresh:
+                    if not f.done:
+                        _narrow(f, hist.get(_probe_key(probes[0]), []))
+                targets += fresh
+                continue
+            seen_ranks = set()
+            for j, r in enumerate(wanted):
+                if not 1 <= r <= n or r in seen_ranks:
+                    continue
+                seen_ranks.add(r)
+                probe = probes[min(j, len(probes) - 1)]
+                t = _Target(series=i, rank=r, lo=probe.lo, hi=probe.hi, spill=True)
+                _narrow(t, hist.get(_probe_key(probe), []))
+                targets.append(t)
     passes = 0
     while any(not t.done for t in targets):
         passes += 1
         open_targets = [t for t in targets if not t.done]
         hist = _histograms(df, series, open_targets, buckets, exact_values=passes > _MAX_PASSES)
         for t in open_targets:
-            _narrow(t, hist.get((t.series, t.lo, t.hi), []))
+            _narrow(t, hist.get(_probe_key(t), []))
     found = {(t.series, t.rank): t.value for t in targets}
     values = []
     for i, n in enumerate(counts):
@@ -130,6 +159,36 @@ def select_ranks(
     return counts, values
 
 
+def sketch_brackets(
+    df: DataFrame, series: Sequence[Column], probs: Sequence[float], width: float = 0.005
+) -> list[list[tuple[float, float, int]] | None]:
+    """First brackets for exact quantiles from one approximate-sketch pass.
+
+    Per series and probability ``p``: the approximate quantiles at
+    ``p - width`` and ``p + width`` (relative error ``width / 4``) and the
+    rows expected between them.
+    """
+    accuracy = max(100, int(round(4.0 / width)))
+    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-width, width)})
+    aggs = []
+    for i, x in enumerate(series):
+        aggs += [F.count(x).alias(f"n{i}"), F.percentile_approx(x, edges, accuracy).alias(f"q{i}")]
+    row = df.agg(*aggs).first()
+    out: list[list[tuple[float, float, int]] | None] = []
+    for i in range(len(series)):
+        n, qs = row[f"n{i}"], row[f"q{i}"]
+        if not n or qs is None:
+            out.append(None)
+            continue
+        at = dict(zip(edges, qs))
+        brackets = []
+        for p in probs:
+            lo_p, hi_p = min(1.0, max(0.0, p - width)), min(1.0, max(0.0, p + width))
+            brackets.append((float(at[lo_p]), float(at[hi_p]), int((hi_p - lo_p) * n) + 1))
+        out.append(brackets)
+    return out
+
+
 def _new_targets(i: int, wanted: Sequence[int], n: int, lo: float, hi: float) -> list[_Target]:
     out = []
     for r in sorted(set(wanted)):
@@ -147,7 +206,7 @@ def _narrow(t: _Target, rows: list) -> None:
     for row in rows:
         if seen + row["c"] >= need:
             t.below += seen
-            t.lo, t.hi, t.rows = row["lo"], row["hi"], row["c"]
+            t.lo, t.hi, t.rows, t.spill = row["lo"], row["hi"], row["c"], False
             if t.lo == t.hi:
                 t.value, t.done = t.lo, True
             return
@@ -155,40 +214,55 @@ def _narrow(t: _Target, rows: list) -> None:
     raise RuntimeError("rank selection lost its target; is the input deterministic?")
 
 
+def _probe_key(t: _Target) -> tuple[int, float, float, bool]:
+    return (t.series, t.lo, t.hi, t.spill)
+
+
 def _histograms(
     df: DataFrame,
     series: Sequence[Column],
     targets: list[_Target],
     buckets: int,
     exact_values: bool,
-) -> dict[tuple[int, float, float], list]:
-    """One pass: per distinct (series, range), bucket counts with min and max."""
-    probes: dict[tuple[int, float, float], int] = {}
-    few: dict[tuple[int, float, float], bool] = {}
+) -> dict[tuple[int, float, float, bool], list]:
+    """One pass: per distinct (series, range), bucket counts with min and max.
+
+    A spilling probe (a first bracket that may miss its target) also counts
+    the values below and above its range, as one bucket each, so the pass
+    sees every value of the series. Rows come back sorted by position.
+    """
+    probes: dict[tuple[int, float, float, bool], int] = {}
+    few: dict[tuple[int, float, float, bool], bool] = {}
     for t in targets:
-        key = (t.series, t.lo, t.hi)
+        key = _probe_key(t)
         probes.setdefault(key, len(probes))
         # A range holding few rows is resolved by grouping on the values themselves.
         small = t.rows is not None and t.rows <= 16 * buckets
         few[key] = few.get(key, True) and small
     entries = []
-    for (i, lo, hi), pid in probes.items():
+    for (i, lo, hi, spill), pid in probes.items():
         x = series[i]
         inside = (x >= F.lit(lo)) & (x <= F.lit(hi))
         scale = buckets / (hi - lo) if hi > lo else math.inf
-        if exact_values or few[(i, lo, hi)] or not math.isfinite(scale):
+        if exact_values or few[(i, lo, hi, spill)] or not math.isfinite(scale):
             key = x
         else:
             key = F.least(F.floor((x - F.lit(lo)) * F.lit(scale)), F.lit(buckets - 1)).cast("double")
-        entries.append((F.lit(pid).alias("p"), F.when(inside, key).alias("b"), x.alias("x")))
+        if spill:
+            side = F.when(x < F.lit(lo), -1).when(x > F.lit(hi), 1).when(inside, 0)
+            bucket = F.when(side == 0, key).when(side.isNotNull(), F.lit(0.0))
+        else:
+            side = F.lit(0)
+            bucket = F.when(inside, key)
+        entries.append((F.lit(pid).alias("p"), side.alias("s"), bucket.alias("b"), x.alias("x")))
     if len(entries) == 1:
         keyed = df.select(*entries[0])
     else:
         stacked = F.explode(F.array(*[F.struct(*e) for e in entries])).alias("e")
-        keyed = df.select(stacked).select("e.p", "e.b", "e.x")
+        keyed = df.select(stacked).select("e.p", "e.s", "e.b", "e.x")
     rows = (
         keyed.where(F.col("b").isNotNull())
-        .groupBy("p", "b")
+        .groupBy("p", "s", "b")
         .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
         .collect()
     )
@@ -197,7 +271,7 @@ def _histograms(
         by_pid.setdefault(row["p"], []).append(row)
     out = {}
     for key, pid in probes.items():
-        out[key] = sorted(by_pid.get(pid, []), key=lambda r: r["b"])
+        out[key] = sorted(by_pid.get(pid, []), key=lambda r: (r["s"], r["b"]))
     return out
 
 
@@ -207,18 +281,26 @@ def exact_quantiles(
     probs: Sequence[float],
     buckets: int = DEFAULT_BUCKETS,
     bounds: Sequence[tuple[float | None, float | None]] | None = None,
+    seeds: Sequence[Sequence[tuple[float, float, int]] | None] | None = None,
 ) -> dict[str, tuple[int, list[float | None]]]:
     """Per column: (count of present values, exact quantiles at ``probs``).
 
-    NULL and NaN are skipped; repeated values count each time. ``bounds``
-    (per column, covering every value) saves the min/max pass when known,
-    for instance from a superset of the rows.
+    NULL and NaN are skipped; repeated values count each time. The first
+    brackets come from ``seeds`` (see :func:`sketch_brackets`), or from
+    ``bounds`` (per column, covering every value), or else from one sketch
+    pass over ``df``.
     """
     series = [present_values(df, c) for c in cols]
+    if seeds is None and bounds is None:
+        seeds = sketch_brackets(df, series, probs)
+    if seeds is not None:
+        stats = [(None, b[0][0], b[-1][1]) if b else (0, None, None) for b in seeds]
+    else:
+        stats = _bounds(df, series, bounds)
     counts, values = select_ranks(
-        df, series, [_rank_fn(probs)] * len(cols), _bounds(df, series, bounds), buckets
+        df, series, [_rank_fn(probs)] * len(cols), stats, buckets, seeds
     )
-    return {c: (counts[i], values[i]) for i, c in enumerate(cols)}
+    return {c: (counts[i], values[i] if counts[i] else [None] * len(probs)) for i, c in enumerate(cols)}
 
 
 def _rank_fn(probs: Sequence[float]) -> Callable[[int], list[int]]:
