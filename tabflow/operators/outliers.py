@@ -20,8 +20,7 @@ from tabflow.functions.names import qcol
 from tabflow.operators.quantiles import (
     approx_quantiles,
     exact_quantiles,
-    present_values,
-    sketch_brackets,
+    first_brackets,
 )
 
 
@@ -136,19 +135,20 @@ def remove_outliers_iqr(
         work = work.persist(StorageLevel.MEMORY_AND_DISK)
     fences: list[Fence] = []
     try:
-        # One sketch pass over the starting rows seeds every column's first
-        # brackets; trimming earlier columns shifts the rows a little, so the
-        # brackets are wide, and a miss only costs one more pass. Each
-        # column's count comes from its first histogram.
+        # One pass over the starting rows gives every column's range and, for
+        # floating columns, sketch brackets; trimming earlier columns shifts
+        # the rows a little, so the brackets are wide, and a miss only costs
+        # one more pass. Each column's count comes from its first histogram.
         exact = not (relative_error and relative_error > 0)
-        seeds = (
-            sketch_brackets(work, [present_values(work, c) for c in cols], [0.25, 0.75], 0.02)
-            if exact
-            else None
-        )
+        if exact:
+            ranges, seeds = first_brackets(work, cols, [0.25, 0.75], 0.02)
         current = work
         for i, c in enumerate(cols):
-            fence = iqr_fences(current, [c], k, relative_error, seeds=[seeds[i]] if exact else None)[0]
+            if exact:
+                bounds = [(ranges[i][1], ranges[i][2])]
+                fence = iqr_fences(current, [c], k, relative_error, bounds, [seeds[i]])[0]
+            else:
+                fence = iqr_fences(current, [c], k, relative_error)[0]
             fences.append(fence)
             current = current.where(fence.keeps())
             if fence.lower is None:

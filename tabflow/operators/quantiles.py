@@ -32,7 +32,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType
 
 from tabflow.functions.missing import is_present
 from tabflow.functions.names import qcol
@@ -159,34 +159,41 @@ def select_ranks(
     return counts, values
 
 
-def sketch_brackets(
-    df: DataFrame, series: Sequence[Column], probs: Sequence[float], width: float = 0.005
-) -> list[list[tuple[float, float, int]] | None]:
-    """First brackets for exact quantiles from one approximate-sketch pass.
+def first_brackets(
+    df: DataFrame, cols: Sequence[str], probs: Sequence[float], width: float = 0.005
+) -> tuple[list[tuple[None, float | None, float | None]], list[list[tuple[float, float, int]] | None]]:
+    """One pass giving every column's value range, and sketch brackets for
+    floating columns.
 
-    Per series and probability ``p``: the approximate quantiles at
-    ``p - width`` and ``p + width`` (relative error ``width / 4``) and the
-    rows expected between them.
+    Integer columns keep min/max bucketing: their values are whole, so a
+    range of up to ``DEFAULT_BUCKETS`` resolves in the first pass. Floating
+    columns, whose min and max may be far outliers, start from brackets
+    around approximate quantiles (see :func:`select_ranks`).
     """
+    series = [present_values(df, c) for c in cols]
+    floating = [isinstance(df.schema[c].dataType, (DoubleType, FloatType)) for c in cols]
     accuracy = max(100, int(round(4.0 / width)))
     edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-width, width)})
     aggs = []
     for i, x in enumerate(series):
-        aggs += [F.count(x).alias(f"n{i}"), F.percentile_approx(x, edges, accuracy).alias(f"q{i}")]
+        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+        if floating[i]:
+            aggs.append(F.percentile_approx(x, edges, accuracy).alias(f"q{i}"))
     row = df.agg(*aggs).first()
-    out: list[list[tuple[float, float, int]] | None] = []
+    stats, seeds = [], []
     for i in range(len(series)):
-        n, qs = row[f"n{i}"], row[f"q{i}"]
-        if not n or qs is None:
-            out.append(None)
+        n, lo, hi = row[f"n{i}"], row[f"lo{i}"], row[f"hi{i}"]
+        stats.append((None, lo, hi) if n else (0, None, None))
+        if not floating[i] or not n:
+            seeds.append(None)
             continue
-        at = dict(zip(edges, qs))
+        at = dict(zip(edges, row[f"q{i}"]))
         brackets = []
         for p in probs:
             lo_p, hi_p = min(1.0, max(0.0, p - width)), min(1.0, max(0.0, p + width))
             brackets.append((float(at[lo_p]), float(at[hi_p]), int((hi_p - lo_p) * n) + 1))
-        out.append(brackets)
-    return out
+        seeds.append(brackets)
+    return stats, seeds
 
 
 def _new_targets(i: int, wanted: Sequence[int], n: int, lo: float, hi: float) -> list[_Target]:
@@ -286,17 +293,17 @@ def exact_quantiles(
     """Per column: (count of present values, exact quantiles at ``probs``).
 
     NULL and NaN are skipped; repeated values count each time. The first
-    brackets come from ``seeds`` (see :func:`sketch_brackets`), or from
-    ``bounds`` (per column, covering every value), or else from one sketch
-    pass over ``df``.
+    ranges come from ``bounds`` (per column, covering every value) or from
+    one min/max pass; ``seeds`` (see :func:`first_brackets`) replace them by
+    sketch brackets where given. Seeds pay off when few columns are resolved
+    at a time, as in sequential trimming; for many columns at once the plain
+    ranges are cheaper, since spilling brackets count every row.
     """
     series = [present_values(df, c) for c in cols]
-    if seeds is None and bounds is None:
-        seeds = sketch_brackets(df, series, probs)
-    if seeds is not None:
-        stats = [(None, b[0][0], b[-1][1]) if b else (0, None, None) for b in seeds]
-    else:
+    if bounds is not None or seeds is None:
         stats = _bounds(df, series, bounds)
+    else:
+        stats = [(None, b[0][0], b[-1][1]) if b else (0, None, None) for b in seeds]
     counts, values = select_ranks(
         df, series, [_rank_fn(probs)] * len(cols), stats, buckets, seeds
     )
