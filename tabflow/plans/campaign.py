@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tabflow.operators import columns as cols_ops
 from tabflow.operators import features as feat
@@ -29,8 +29,9 @@ TABLE = "campaign_contacts"
 KEY = "ID"
 LABEL = "Response"
 SPLIT_SEED = 1234
-# Identifier and constant columns dropped before modelling.
-DROPPED = ["ID", "Z_CostContact", "Z_Revenue"]
+# Constant columns dropped before modelling; the identifier ID is kept aside
+# for the keyed split and for tracing rows.
+CONSTANT_COLUMNS = ["Z_CostContact", "Z_Revenue"]
 CATEGORICAL = ["Education", "Marital_Status"]
 SPEND = [
     "MntWines",
@@ -52,19 +53,6 @@ TRIMMED = ["Year_Birth", "Income", "Kidhome", "Teenhome", "Recency"] + SPEND + P
 # Numeric model features, in vector order.
 NUMERIC_FEATURES = TRIMMED + ["Complain"]
 
-METRICS_SCHEMA = StructType(
-    [
-        StructField("auc", DoubleType()),
-        StructField("accuracy", DoubleType()),
-        StructField("weighted_precision", DoubleType()),
-        StructField("weighted_recall", DoubleType()),
-        StructField("weighted_f1", DoubleType()),
-        StructField("train_rows", LongType()),
-        StructField("test_rows", LongType()),
-    ]
-)
-
-
 def contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw contacts table."""
     return read_table(spark, data_dir, TABLE)
@@ -112,7 +100,7 @@ def campaign_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training table: income required, constant columns dropped, ID kept."""
-    df = cols_ops.drop_columns(with_income(contacts(spark, data_dir)), ["Z_CostContact", "Z_Revenue"])
+    df = cols_ops.drop_columns(with_income(contacts(spark, data_dir)), CONSTANT_COLUMNS)
     return write_table(df, "campaign_clean_table")
 
 
@@ -312,7 +300,7 @@ def campaign_response(
 
 def campaign_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout quality of the campaign-response logistic model."""
-    df = cols_ops.drop_columns(contacts(spark, data_dir), ["Z_CostContact", "Z_Revenue"])
+    df = cols_ops.drop_columns(contacts(spark, data_dir), CONSTANT_COLUMNS)
     return campaign_response(df)["metrics"]
 
 
