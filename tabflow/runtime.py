@@ -3,7 +3,7 @@
 Jobs never invent a machine-local folder on a cluster. Output goes below the
 shared folder named by ``spark.checkpoint.dir`` (or the SparkContext's
 checkpoint directory). Only a local-mode session without that setting gets a
-fresh private folder, so tests and notebooks work out of the box.
+fresh private folder, so tests and interactive sessions work out of the box.
 """
 
 from __future__ import annotations
