@@ -79,3 +79,30 @@ def test_forest_beats_mean_and_repeats(spark, sf001):
     pa = {r.id: r.prediction for r in preds.collect()}
     pb = {r.id: r.prediction for r in b["predictions"].collect()}
     assert pa == pb
+
+
+def test_workflow_variant_laws(spark, sf001):
+    base = campaign.campaign_response(campaign.contacts(spark, sf001), write_outputs=False)["metrics"].first()
+    on_train = campaign.campaign_response(
+        campaign.contacts(spark, sf001), fit_on="train", write_outputs=False
+    )["metrics"].first()
+    assert (on_train.train_rows, on_train.test_rows) == (base.train_rows, base.test_rows)
+    assert on_train.weighted_recall == pytest.approx(on_train.accuracy) and on_train.auc > 0.75
+
+    trimmed = campaign.campaign_response(
+        campaign.contacts(spark, sf001), trim_outliers=True, encoding="onehot", write_outputs=False
+    )
+    kept = campaign.outliers.remove_outliers_iqr(
+        campaign.with_income(campaign.contacts(spark, sf001)), campaign.TRIMMED
+    )[0].count()
+    m = trimmed["metrics"].first()
+    assert m.train_rows + m.test_rows == kept
+
+    raw = passengers.raw_passengers(spark, sf001)
+    p = passengers.passenger_survival(raw, fit_on="train", write_outputs=False)["metrics"].first()
+    assert p.train_rows + p.test_rows == passengers.complete_rows(passengers.renamed(raw)).count()
+
+    lraw = listings.raw_listings(spark, sf001)
+    lm = listings.listing_price(lraw, fit_on="train", write_outputs=False)["metrics"].first()
+    selected = listings.keyed_split(lraw, "id", 1234).where(F.col("split") == "test").count()
+    assert lm.test_rows == selected
