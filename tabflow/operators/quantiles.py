@@ -9,18 +9,24 @@ Exact quantiles are values taken from the input, never interpolated: the
 per-group value map does not scale to large continuous columns, so exact
 ranks are found by distributed bucket refinement:
 
-1. one aggregation gives each series' count, min and max;
-2. each pass splits every unresolved target's current value range into
+1. one aggregation gives each series' count and value range;
+2. each pass splits every unresolved target's current range into
    ``buckets`` equal-width buckets and counts rows per bucket, for all
    targets at once, with partial (map-side) aggregation; only
    ``targets x buckets`` small rows reach the driver;
 3. the bucket holding the wanted rank becomes the next range, tightened to
-   the bucket's own min and max, until the range holds a single value.
-
-Each pass shrinks the range by about ``buckets`` times; integer columns with
-a modest spread resolve in the first pass, doubles in two to four. Memory
-never depends on the number of rows, and a value repeated in a third of the
-rows is simply one bucket with a large count.
+   the bucket's own min and max; once a range holds at most ``16 x buckets``
+   rows, the next pass groups by the values themselves and resolves it.
+
+Integer columns with a modest spread resolve in the first pass, doubles in
+two or three. A first range may also be a bracket around an approximate
+quantile (:func:`first_brackets`): that pass also counts the values on
+either side of the bracket, so a bracket that misses its target costs one
+more pass, never a wrong value. Grouped quantiles look up each row's group
+ranges in a small map (:func:`grouped_select_ranks`), so a pass costs the
+same for any number of groups. Memory never depends on the number of rows,
+and a value repeated in a third of the rows is simply one bucket with a
+large count.
 """
 
 from __future__ import annotations
