@@ -45,6 +45,45 @@ from tabflow.functions.names import qcol
 
 DEFAULT_BUCKETS = 2048
 _MAX_PASSES = 48
+# Log-scale position of +/-infinity: just beyond log1p of the largest double.
+_LOG_EDGE = 711.0
+
+
+def _log_key(x: Column) -> Column:
+    """Monotone map of every double (infinities included) into [-711, 711]."""
+    return (
+        F.when(x == F.lit(math.inf), F.lit(_LOG_EDGE))
+        .when(x == F.lit(-math.inf), F.lit(-_LOG_EDGE))
+        .otherwise(F.signum(x) * F.log1p(F.abs(x)))
+    )
+
+
+def _log_value(v: float) -> float:
+    if math.isinf(v):
+        return math.copysign(_LOG_EDGE, v)
+    return math.copysign(math.log1p(abs(v)), v)
+
+
+def _bucket_key(x: Column, lo: float, hi: float, buckets: int) -> Column | None:
+    """Bucket of ``x`` within [lo, hi], or None when the range cannot be split.
+
+    Ranges with an infinite end (or too wide for a double) are split on a
+    log scale, so refinement still progresses; the next pass returns to
+    equal-width buckets once the range is finite.
+    """
+    if hi <= lo:
+        return None
+    if math.isfinite(hi - lo):
+        base, start, width = x, lo, hi - lo
+    else:
+        base, start, width = _log_key(x), _log_value(lo), _log_value(hi) - _log_value(lo)
+    if not width > 0:
+        return None
+    scale = buckets / width
+    if not math.isfinite(scale):
+        return None
+    position = F.floor((base - F.lit(start)) * F.lit(scale))
+    return F.greatest(F.lit(0), F.least(position, F.lit(buckets - 1))).cast("double")
 
 
 def discrete_rank(p: float, n: int) -> int:
@@ -256,11 +295,8 @@ def _histograms(
     for (i, lo, hi, spill), pid in probes.items():
         x = series[i]
         inside = (x >= F.lit(lo)) & (x <= F.lit(hi))
-        scale = buckets / (hi - lo) if hi > lo else math.inf
-        if exact_values or few[(i, lo, hi, spill)] or not math.isfinite(scale):
-            key = x
-        else:
-            key = F.least(F.floor((x - F.lit(lo)) * F.lit(scale)), F.lit(buckets - 1)).cast("double")
+        split = None if exact_values or few[(i, lo, hi, spill)] else _bucket_key(x, lo, hi, buckets)
+        key = x if split is None else split
         if spill:
             side = F.when(x < F.lit(lo), -1).when(x > F.lit(hi), 1).when(inside, 0)
             bucket = F.when(side == 0, key).when(side.isNotNull(), F.lit(0.0))
@@ -464,14 +500,19 @@ def grouped_select_ranks(
             few[key] = few.get(key, True) and small
         specs: dict[int, list[Column]] = {}
         for (sid, lo, hi), pid in probes.items():
-            scale = buckets / (hi - lo) if hi > lo else math.inf
+            log = hi > lo and not math.isfinite(hi - lo)
+            start = _log_value(lo) if log else lo
+            width = (_log_value(hi) - _log_value(lo)) if log else hi - lo
+            scale = buckets / width if width > 0 else math.inf
             exact = passes > _MAX_PASSES or few[(sid, lo, hi)] or not math.isfinite(scale)
             specs.setdefault(sid, []).append(
                 F.struct(
                     F.lit(pid).alias("pid"),
                     F.lit(float(lo)).alias("lo"),
                     F.lit(float(hi)).alias("hi"),
+                    F.lit(float(start)).alias("start"),
                     F.lit(None if exact else scale).cast("double").alias("scale"),
+                    F.lit(bool(log)).alias("log"),
                 )
             )
         cells = []
@@ -516,9 +557,10 @@ def _bucketer(x: Column, buckets: int) -> Callable[[Column], Column]:
 
     def bucket(spec: Column) -> Column:
         inside = (x >= spec["lo"]) & (x <= spec["hi"])
-        key = F.when(spec["scale"].isNull(), x).otherwise(
-            F.least(F.floor((x - spec["lo"]) * spec["scale"]), F.lit(buckets - 1)).cast("double")
-        )
+        base = F.when(spec["log"], _log_key(x)).otherwise(x)
+        position = F.floor((base - spec["start"]) * spec["scale"])
+        split = F.greatest(F.lit(0), F.least(position, F.lit(buckets - 1))).cast("double")
+        key = F.when(spec["scale"].isNull(), x).otherwise(split)
         return F.struct(spec["pid"].alias("p"), F.when(inside, key).alias("b"), x.alias("x"))
 
     return bucket

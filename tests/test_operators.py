@@ -277,3 +277,35 @@ def test_single_metric_tables_and_iqr_bounds(spark):
     pairs = spark.createDataFrame(TRIM_ROWS, "a int, b int")
     exact = {r.column_name: (r.q1, r.q3, r.lower, r.upper) for r in outliers.iqr_bounds(pairs, ["a"], relative_error=0).collect()}
     assert exact == {"a": (3.0, 7.0, -3.0, 13.0)}
+
+
+def test_exact_quantiles_with_infinities(spark, monkeypatch):
+    import tabflow.operators.quantiles as q
+
+    inf = float("inf")
+    rng = random.Random(5)
+    # Made-up values: both infinities, huge and tiny magnitudes, ties, many rows.
+    values = [-inf, -1e300, -5.0, 0.0, 0.0, 1e-300, 3.0, 7.5, 1e200, inf, inf] * 3
+    values += [rng.uniform(-100, 100) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    passes = []
+    real = q._histograms
+    monkeypatch.setattr(q, "_histograms", lambda *a, **k: passes.append(1) or real(*a, **k))
+    n, got = exact_quantiles(df, ["x"], probs, buckets=8)["x"]
+    assert n == len(values) and got == [_brute_rank(values, p) for p in probs]
+    assert len(passes) <= 8
+    out, fences = outliers.remove_outliers_iqr(df, ["x"])
+    assert fences[0].q1 == _brute_rank(values, 0.25) and fences[0].q3 == _brute_rank(values, 0.75)
+
+
+def test_grouped_quantiles_with_infinities(spark):
+    inf = float("inf")
+    rng = random.Random(9)
+    # Made-up grouped values with infinities in one group.
+    rows = [(g, v) for g in ("a", "b") for v in ([-inf, inf, inf, 1e300] if g == "a" else [])]
+    rows += [(rng.choice(["a", "b", None]), rng.uniform(-50, 50)) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    for g, n, vals in grouped_exact_quantiles(df, "x", "g", [0.001, 0.5, 0.999, 1.0]):
+        sub = [v for k, v in rows if k == g]
+        assert n == len(sub) and vals == [_brute_rank(sub, p) for p in [0.001, 0.5, 0.999, 1.0]]
