@@ -32,6 +32,27 @@ def to_array(col: str | Column) -> Column:
     return vector_to_array(qcol(col) if isinstance(col, str) else col, "float64")
 
 
+MAX_CATEGORIES = 100_000
+
+
+def check_category_counts(
+    df: DataFrame, cols: Sequence[str], max_categories: int = MAX_CATEGORIES
+) -> None:
+    """Refuse to index columns with too many distinct values.
+
+    An indexer collects every category label to the driver and ships the
+    labels inside the model, so its size must stay bounded. One pass of
+    approximate distinct counts (HyperLogLog, a few percent error) checks
+    it before any label is collected.
+    """
+    if not cols:
+        return
+    row = df.agg(*[F.approx_count_distinct(qcol(c), 0.05).alias(c) for c in cols]).first()
+    too_many = {c: row[c] for c in cols if row[c] > max_categories}
+    if too_many:
+        raise ValueError(f"too many categories to index (limit {max_categories}): {too_many}")
+
+
 def string_indexer(
     cols: Sequence[str], suffix: str = "_indexed", handle_invalid: str = "error"
 ) -> StringIndexer:
@@ -60,6 +81,7 @@ def string_index(
     ``null_stays_null`` keeps NULL input as a NULL index instead of failing.
     """
     mode = "keep" if null_stays_null else handle_invalid
+    check_category_counts(df, cols)
     model = string_indexer(cols, suffix, mode).fit(df)
     out = model.transform(df)
     if null_stays_null:

@@ -260,6 +260,7 @@ def campaign_response(
     invalid = "keep" if fit_on == "train" else "error"
     pipe = feat.feature_pipeline(NUMERIC_FEATURES, CATEGORICAL, encoding, "_indexed", invalid)
     fit_rows = data.where(F.col("split") == "train") if fit_on == "train" else data
+    feat.check_category_counts(fit_rows, CATEGORICAL)
     prep = pipe.fit(fit_rows)
     if write_outputs and fit_on == "train":
         models.save_model(prep, spark, "campaign_preparation")

@@ -351,6 +351,7 @@ def listing_price(
         invalid = "error"
     pipe = feat.feature_pipeline(NUMERIC_FEATURES, CATEGORICAL, "onehot", "_indexed", invalid)
     fit_rows = data.where(F.col("split") == "train") if fit_on == "train" else data
+    feat.check_category_counts(fit_rows, CATEGORICAL)
     prep = pipe.fit(fit_rows)
     if write_outputs and fit_on == "train":
         models.save_model(prep, spark, "listing_preparation")
@@ -430,6 +431,7 @@ def one_hot_keep_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = keyed_split(raw_listings(spark, data_dir), KEY, SPLIT_SEED)
     train = labelled.where(F.col("split") == "train")
     test = labelled.where(F.col("split") == "test")
+    feat.check_category_counts(train, CATEGORICAL)
     indexer = feat.string_indexer(CATEGORICAL, "_indexed", "keep").fit(train)
     idx = [c + "_indexed" for c in CATEGORICAL]
     enc = [c + "_encoded" for c in CATEGORICAL]

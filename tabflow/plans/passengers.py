@@ -307,6 +307,7 @@ def passenger_survival(
         data = keyed_split(cleaned, KEY, split_seed)
     pipe = feat.feature_pipeline(NUMERIC_FEATURES, CATEGORICAL, "onehot", "_index", invalid)
     fit_rows = data.where(F.col("split") == "train") if fit_on == "train" else data
+    feat.check_category_counts(fit_rows, CATEGORICAL)
     prep = pipe.fit(fit_rows)
     if write_outputs and fit_on == "train":
         models.save_model(prep, spark, "passenger_preparation")

@@ -309,3 +309,10 @@ def test_grouped_quantiles_with_infinities(spark):
     for g, n, vals in grouped_exact_quantiles(df, "x", "g", [0.001, 0.5, 0.999, 1.0]):
         sub = [v for k, v in rows if k == g]
         assert n == len(sub) and vals == [_brute_rank(sub, p) for p in [0.001, 0.5, 0.999, 1.0]]
+
+
+def test_indexing_refuses_unbounded_categories(spark):
+    df = spark.range(0, 500).selectExpr("CAST(id AS STRING) AS v")
+    with pytest.raises(ValueError, match="too many categories"):
+        feat.check_category_counts(df, ["v"], max_categories=100)
+    feat.check_category_counts(df, ["v"], max_categories=1000)
