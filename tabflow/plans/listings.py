@@ -10,7 +10,7 @@ random-forest regressor on a hash-keyed split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -591,3 +591,47 @@ SELECT host_id, count(*)::BIGINT AS listings,
 FROM listings GROUP BY host_id
 ORDER BY listings DESC, host_id NULLS LAST LIMIT {TOP_HOSTS}
 """
+
+
+# ---------------------------------------------------------- review recency
+
+# Last-review dates are stored as year-month-day text, some as month/day/year.
+REVIEW_FORMATS = ["yyyy-MM-dd", "MM/dd/yyyy"]
+
+
+def review_date(text: Column) -> Column:
+    """Last-review date from text in either stored format; NULL when neither fits."""
+    return F.coalesce(*[F.to_date(F.try_to_timestamp(text, F.lit(fmt))) for fmt in REVIEW_FORMATS])
+
+
+def listing_review_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and their mean price per whole year since the last review.
+
+    Years count back from the newest review date in the table (learned with
+    one aggregation and applied as a literal). Listings without a review, or
+    with a date in neither stored format, form the NULL band. Prices are
+    cast as in the typed table; repeated rows count each time.
+    """
+    typed = typed_listings(raw_listings(spark, data_dir), keep_key=True).select(
+        review_date(F.col("last_review")).alias("reviewed"), "price"
+    )
+    newest = typed.agg(F.max("reviewed")).first()[0]
+    years = F.floor(F.datediff(F.lit(newest), F.col("reviewed")) / F.lit(365.25)).cast("int")
+    return typed.groupBy(years.alias("years_since_review")).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count("price").alias("priced"),
+        F.avg(F.col("price").cast("double")).alias("mean_price"),
+    )
+
+
+LISTING_REVIEW_RECENCY_SQL = f"""
+WITH t AS (
+  SELECT coalesce(try_strptime(last_review, '%Y-%m-%d'), try_strptime(last_review, '%m/%d/%Y'))::DATE
+           AS reviewed,
+         {sql_parts.int_text('price')} AS price
+  FROM listings)
+SELECT floor(datediff('day', reviewed, (SELECT max(reviewed) FROM t)) / 365.25)::INTEGER
+         AS years_since_review,
+  count(*)::BIGINT AS listings, count(price)::BIGINT AS priced, avg(price::DOUBLE) AS mean_price
+FROM t GROUP BY 1
+"""

@@ -69,6 +69,7 @@ MORE = [
     (e.export_file_validation, e.EXPORT_FILE_VALIDATION_SQL),
     (l.listing_host_concentration, l.LISTING_HOST_CONCENTRATION_SQL),
     (c.campaign_enrolment_months, c.CAMPAIGN_ENROLMENT_MONTHS_SQL),
+    (l.listing_review_recency, l.LISTING_REVIEW_RECENCY_SQL),
 ]
 
 
