@@ -1,0 +1,37 @@
+"""Connected components of an undirected graph given as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabflow.runtime import write_table
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``edges`` (``a, b``); the root is the component's smallest node.
+
+    Alternates two steps until nothing changes: every node links its larger
+    neighbours to its smallest one, then its smaller neighbours. A component ends
+    as a star around its root after a few rounds, whatever its shape. Each round
+    is written, so a lost executor repeats one round at most.
+    """
+    links = write_table(edges.selectExpr("greatest(a, b) as a", "least(a, b) as b").filter("a <> b").distinct(), "links")
+    before = None
+    while True:
+        # Both directions; a node's smallest neighbour takes over all larger ones.
+        both = links.unionByName(links.selectExpr("b as a", "a as b"))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        large = both.join(least, "a").filter("b > a").selectExpr("b as a", "m as b")
+        # Every node also keeps a link to its own smallest neighbour.
+        large = large.unionByName(least.selectExpr("a", "m as b")).filter("a <> b").distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").selectExpr("b as a", "m as b").unionByName(least.selectExpr("a", "m as b"))
+        links = write_table(small.filter("a <> b").distinct(), "links")
+        state = links.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
+        if state == before:
+            break
+        before = state
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    )
