@@ -7,8 +7,12 @@ pivot bounds its distance to everything near that pivot.
    document's nearest pivot is its first shingle. A document within the allowed
    distance can lack only so many of its shingles, so each document is also put
    into the regions of the next few: two linked documents always share a region.
-   Regions that share documents form a block; most documents are in none.
-2. Inside a block, documents are the pivots. All documents within the distance of
+   Most regions hold one document and end here.
+2. In a region, documents are compared by their distances to 64 fixed pivots,
+   classes of shingles. If these differ by more than linked documents can differ,
+   the triangle inequality rules a link out. Documents that remain together, in
+   any region, form a block.
+3. Inside a block, documents are the pivots. All documents within the distance of
    a pivot are linked to it. One of them is done if no other document is near
    enough to the pivot to be linked to it, by the triangle inequality; the others
    stay on the boundary and join the rest of the block, which goes on with the
@@ -118,50 +122,105 @@ def _nearest(own: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def _regions(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """Pairs ``a, b`` of sets that are neighbours in a region; together they connect all its sets."""
+    """``region, node``: the sets of every region that holds more than one.
+
+    Regions with the same sets are one region.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pivots, sets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            pivots, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            placed = set()
             for _, own in _shingle_sets(batch.column("text")):
-                if len(own):
+                node = _fingerprint(own)
+                if node not in placed and len(own):
+                    placed.add(node)
                     pivots.append(_nearest(own, levels))
-                    sets.append(np.full(len(pivots[-1]), _fingerprint(own)))
-            yield from _neighbours(np.concatenate(pivots).view(np.int64), np.concatenate(sets), keep_first=True)
+                    nodes.append(np.full(len(pivots[-1]), node))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(pivots).view(np.int64)), pa.array(np.concatenate(nodes))], names=["pivot", "node"]
+            )
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pivot = node = np.zeros(0, np.int64)
         for batch in batches:
-            pivot, a, b = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-            ready = a != b
-            yield from _pairs(a[ready], b[ready])
-            pivot, a = np.append(last[0], pivot[~ready]), np.append(last[1], a[~ready])
-            last = pivot[-1:], a[-1:]
-            same = (pivot[1:] == pivot[:-1]) & (a[1:] != a[:-1])
-            yield from _pairs(a[1:][same], a[:-1][same])
-
-    placed = docs.select("text").mapInArrow(place, "pivot long, a long, b long")
-    return placed.repartition("pivot").sortWithinPartitions("pivot").mapInArrow(join, "a long, b long").distinct()
+            pivot = np.append(pivot, batch.column("pivot").to_numpy())
+            node = np.append(node, batch.column("node").to_numpy())
+            # The last region may go on in the next batch.
+            end = np.searchsorted(pivot, pivot[-1]) if len(pivot) else 0
+            yield from shared(pivot[:end], node[:end])
+            pivot, node = pivot[end:], node[end:]
+        yield from shared(pivot, node)
+
+    def shared(pivot: np.ndarray, node: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.lexsort((node, pivot))
+        pivot, node = pivot[order], node[order]
+        keep = np.ones(len(pivot), bool)
+        keep[1:] = (pivot[1:] != pivot[:-1]) | (node[1:] != node[:-1])
+        pivot, node = pivot[keep], node[keep]
+        if len(pivot):
+            first = np.flatnonzero(np.concatenate([[True], pivot[1:] != pivot[:-1]]))
+            size = np.diff(np.append(first, len(pivot)))
+            region = mix(np.add.reduceat(mix(node.view(np.uint64)), first)).view(np.int64)
+            many = np.repeat(size > 1, size)
+            pairs = np.unique(np.stack([np.repeat(region, size)[many], node[many]]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["region", "node"])
+
+    placed = docs.select("text").mapInArrow(place, "pivot long, node long")
+    return placed.repartition("pivot").sortWithinPartitions("pivot").mapInArrow(gather, "region long, node long").distinct()
+
+
+def possible_links(counts: np.ndarray, n: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Pivots of a region with all sets that may be linked to them.
+
+    ``counts`` has each set's shingles per class, ``n`` its size. The differences
+    add up to no more than the number of shingles that only one of two sets has.
+    """
+    active = np.ones(len(n), bool)
+    for pivot in range(len(n)):
+        if not active[pivot]:
+            continue
+        apart = np.abs(counts - counts[pivot]).sum(axis=1)
+        near = apart * (100 + SIMILAR) <= (n + n[pivot]) * (100 - SIMILAR)
+        others = apart[active & ~near]
+        reach = others.min() if len(others) else np.inf
+        yield pivot, np.flatnonzero(near)
+        active[near & (apart + n * (100 - SIMILAR) / SIMILAR < reach)] = False
+        active[pivot] = False
 
 
-def _neighbours(pivot: np.ndarray, sets: np.ndarray, keep_first: bool) -> Iterator[pa.RecordBatch]:
-    """One row per pivot for other tasks to see, and this batch's own neighbours as finished pairs.
+def _blocks(regions: DataFrame, measured: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` that connect all sets of a block; ``measured`` has ``node, n_shingles, counts``."""
 
-    So a pivot shared by many documents leaves a batch once. Finished pairs carry
-    a scattered pivot, as any task can pass them on.
-    """
-    order = np.lexsort((sets, pivot))
-    pivot, sets = pivot[order], sets[order]
-    first = np.ones(len(pivot), bool)
-    first[1:] = pivot[1:] != pivot[:-1]
-    linked = np.flatnonzero(~first[1:] & (sets[1:] != sets[:-1])) + 1
-    pairs = np.unique(np.stack([sets[linked], sets[linked - 1]]), axis=1) if len(linked) else np.zeros((2, 0), np.int64)
-    columns = (
-        np.append(pivot[first], pairs[0] ^ pairs[1]),
-        np.append(sets[first], pairs[0]),
-        np.append(sets[first], pairs[1]),
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch]) if left is None else pa.concat_tables([left, pa.Table.from_batches([batch])])
+            region = table["region"].to_numpy()
+            end = int(np.searchsorted(region, region[-1])) if len(region) else 0
+            yield from pairs(table.slice(0, end))
+            left = table.slice(end)
+        if left is not None:
+            yield from pairs(left)
+
+    def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if not len(table):
+            return
+        region, node, n = (table[c].to_numpy() for c in ("region", "node", "n_shingles"))
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint16).reshape(-1, 64).astype(np.int32)
+        edges = np.append(np.flatnonzero(np.concatenate([[True], region[1:] != region[:-1]])), len(region))
+        a, b = [], []
+        for i, j in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            for pivot, near in possible_links(counts[i:j], n[i:j]):
+                a.append(np.full(len(near), node[i + pivot]))
+                b.append(node[i:j][near])
+        a, b = np.concatenate(a), np.concatenate(b)
+        yield from _pairs(a[a != b], b[a != b])
+
+    return (
+        regions.join(measured, "node").select("region", "node", "n_shingles", "counts")
+        .repartition("region").sortWithinPartitions("region").mapInArrow(split, "a long, b long").distinct()
     )
-    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pivot", "a", "b"])
 
 
 def _pairs(a: np.ndarray, b: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -262,9 +321,14 @@ def similar_documents(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) ->
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(own), _fingerprint(own)) for _, own in _shingle_sets(batch.column("text"))]
-            n, node = (pa.array([f[i] for f in found], pa.int64()) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), n, node], names=["doc_id", "n_shingles", "node"])
+            n, node, counts = [], [], []
+            for _, own in _shingle_sets(batch.column("text")):
+                n.append(len(own))
+                node.append(_fingerprint(own))
+                classes = np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=64)
+                counts.append(np.minimum(classes, 65535).astype(np.uint16).tobytes())
+            columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(counts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "counts"])
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,8 +336,11 @@ def similar_documents(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) ->
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("node"), own], names=["block", "node", "own"])
 
     docs = docs.select("doc_id", "text")
-    members = write_table(docs.mapInArrow(measure, "doc_id long, n_shingles long, node long"), "shingle-sets")
-    in_blocks = connected_components(_regions(docs, shingle_levels(docs)))
+    members = write_table(
+        docs.mapInArrow(measure, "doc_id long, n_shingles long, node long, counts binary"), "shingle-sets"
+    )
+    measured = members.select("node", "n_shingles", "counts").dropDuplicates(["node"])
+    in_blocks = connected_components(_blocks(_regions(docs, shingle_levels(docs)), measured))
     # One document stands for all with the same shingles.
     chosen = (
         members.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
