@@ -8,7 +8,7 @@ pivot bounds its distance to everything near that pivot.
    distance can lack only so many of its shingles, so each document is also put
    into the regions of the next few: two linked documents always share a region.
    Most regions hold one document and end here.
-2. In a region, documents are compared by their distances to 64 fixed pivots,
+2. In a region, documents are compared by their distances to fixed pivots,
    classes of shingles. If these differ by more than linked documents can differ,
    the triangle inequality rules a link out. Documents that remain together, in
    any region, form a block.
@@ -170,22 +170,40 @@ def _regions(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     return placed.repartition("pivot").sortWithinPartitions("pivot").mapInArrow(gather, "region long, node long").distinct()
 
 
-def possible_links(counts: np.ndarray, n: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _class_counts(own: np.ndarray) -> np.ndarray:
+    """Number of shingles per class, up to 255; larger sets have finer classes, two to eight shingles each."""
+    bits = 6
+    while len(own) > 8 << bits and bits < 16:
+        bits += 2
+    return np.minimum(np.bincount((own >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8)
+
+
+def possible_links(counts: list[np.ndarray], n: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Pivots of a region with all sets that may be linked to them.
 
     ``counts`` has each set's shingles per class, ``n`` its size. The differences
     add up to no more than the number of shingles that only one of two sets has.
+    Finer classes are added up where the other set has coarser ones.
     """
+    fineness = np.array([len(c) for c in counts])
+    alike = {f: np.flatnonzero(fineness == f) for f in set(fineness.tolist())}
+    tables = {f: np.stack([counts[i] for i in own]).astype(np.int32) for f, own in alike.items()}
     active = np.ones(len(n), bool)
+    apart = np.empty(len(n), np.int64)
     for pivot in range(len(n)):
         if not active[pivot]:
             continue
-        apart = np.abs(counts - counts[pivot]).sum(axis=1)
+        here = counts[pivot].astype(np.int32)
+        for f, own in alike.items():
+            shared = min(f, len(here))
+            table = tables[f] if f == shared else tables[f].reshape(len(own), shared, -1).sum(axis=2)
+            apart[own] = np.abs(table - here.reshape(shared, -1).sum(axis=1)).sum(axis=1)
         near = apart * (100 + SIMILAR) <= (n + n[pivot]) * (100 - SIMILAR)
         others = apart[active & ~near]
         reach = others.min() if len(others) else np.inf
         yield pivot, np.flatnonzero(near)
-        active[near & (apart + n * (100 - SIMILAR) / SIMILAR < reach)] = False
+        # Coarser classes understate the distance to the pivot, so such sets stay.
+        active[near & (fineness >= len(here)) & (apart + n * (100 - SIMILAR) / SIMILAR < reach)] = False
         active[pivot] = False
 
 
@@ -207,7 +225,7 @@ def _blocks(regions: DataFrame, measured: DataFrame) -> DataFrame:
         if not len(table):
             return
         region, node, n = (table[c].to_numpy() for c in ("region", "node", "n_shingles"))
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint16).reshape(-1, 64).astype(np.int32)
+        counts = [np.frombuffer(c, np.uint8) for c in table["counts"].to_pylist()]
         edges = np.append(np.flatnonzero(np.concatenate([[True], region[1:] != region[:-1]])), len(region))
         a, b = [], []
         for i, j in zip(edges[:-1].tolist(), edges[1:].tolist()):
@@ -325,8 +343,7 @@ def similar_documents(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) ->
             for _, own in _shingle_sets(batch.column("text")):
                 n.append(len(own))
                 node.append(_fingerprint(own))
-                classes = np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=64)
-                counts.append(np.minimum(classes, 65535).astype(np.uint16).tobytes())
+                counts.append(_class_counts(own).tobytes())
             columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(counts, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "counts"])
 
