@@ -39,6 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm.components import connected_components
+from tabflow.llm.joins import join_texts
 from tabflow.llm.textblocks import blocks, mix, shingles, word_hashes, words
 from tabflow.runtime import write_table
 from tabflow.sources.tables import read_table
@@ -178,8 +179,15 @@ def _class_counts(own: np.ndarray) -> np.ndarray:
     return np.minimum(np.bincount((own >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8)
 
 
-def possible_links(counts: list[np.ndarray], n: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Pivots of a region with all sets that may be linked to them.
+def _unite(root: np.ndarray, members: np.ndarray) -> None:
+    """Give all groups that ``members`` belong to one number."""
+    joined = np.unique(root[members])
+    if len(joined) > 1:
+        root[np.isin(root, joined)] = joined[0]
+
+
+def possible_links(counts: list[np.ndarray], n: np.ndarray) -> np.ndarray:
+    """Group number of every set of a region; sets that may be linked are in one group.
 
     ``counts`` has each set's shingles per class, ``n`` its size. The differences
     add up to no more than the number of shingles that only one of two sets has.
@@ -188,6 +196,7 @@ def possible_links(counts: list[np.ndarray], n: np.ndarray) -> Iterator[tuple[in
     fineness = np.array([len(c) for c in counts])
     alike = {f: np.flatnonzero(fineness == f) for f in set(fineness.tolist())}
     tables = {f: np.stack([counts[i] for i in own]).astype(np.int32) for f, own in alike.items()}
+    root = np.arange(len(n))
     active = np.ones(len(n), bool)
     apart = np.empty(len(n), np.int64)
     for pivot in range(len(n)):
@@ -201,10 +210,11 @@ def possible_links(counts: list[np.ndarray], n: np.ndarray) -> Iterator[tuple[in
         near = apart * (100 + SIMILAR) <= (n + n[pivot]) * (100 - SIMILAR)
         others = apart[active & ~near]
         reach = others.min() if len(others) else np.inf
-        yield pivot, np.flatnonzero(near)
+        _unite(root, near)
         # Coarser classes understate the distance to the pivot, so such sets stay.
         active[near & (fineness >= len(here)) & (apart + n * (100 - SIMILAR) / SIMILAR < reach)] = False
         active[pivot] = False
+    return root
 
 
 def _blocks(regions: DataFrame, measured: DataFrame) -> DataFrame:
@@ -229,9 +239,8 @@ def _blocks(regions: DataFrame, measured: DataFrame) -> DataFrame:
         edges = np.append(np.flatnonzero(np.concatenate([[True], region[1:] != region[:-1]])), len(region))
         a, b = [], []
         for i, j in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            for pivot, near in possible_links(counts[i:j], n[i:j]):
-                a.append(np.full(len(near), node[i + pivot]))
-                b.append(node[i:j][near])
+            a.append(node[i:j])
+            b.append(node[i:j][possible_links(counts[i:j], n[i:j])])
         a, b = np.concatenate(a), np.concatenate(b)
         yield from _pairs(a[a != b], b[a != b])
 
@@ -268,9 +277,7 @@ def join_block(sets: list[np.ndarray]) -> np.ndarray:
         shared = np.bincount(holders[places], minlength=len(sets))
         union = n[pivot] + n - shared
         near = 100 * shared >= SIMILAR * union
-        joined = np.unique(root[near])
-        if len(joined) > 1:
-            root[np.isin(root, joined)] = joined[0]
+        _unite(root, near)
         distance = 1 - shared / union
         others = distance[active & ~near]
         reach = others.min() if len(others) else np.inf
@@ -364,7 +371,7 @@ def similar_documents(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) ->
         .join(in_blocks, "node").select("doc_id", "node", F.col("root").alias("block"))
     )
     sets = write_table(
-        docs.join(write_table(chosen, "block-members"), "doc_id").select("block", "node", "text")
+        join_texts(docs, write_table(chosen, "block-members"), "doc_id").select("block", "node", "text")
         .mapInArrow(collect_sets, "block long, node long, own array<long>").dropDuplicates(["node"]),
         "block-sets",
     )
