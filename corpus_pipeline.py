@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm import decontamination, jaccard_join, language_id, mixing, secrets
+from tabflow.llm.joins import join_texts
 from tabflow.runtime import write_table
 from tabflow.sources.tables import read_table
 
@@ -27,13 +28,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Rows without an id stay, as do rows that repeat a kept id.
     """
     found = jaccard_join.similar_documents(docs)
-    return docs.join(found.filter("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = write_table(found.filter("component_id <> doc_id").select("doc_id").distinct(), "copies")
+    return join_texts(docs, copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
     found = decontamination.leaked_items(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = write_table(found.select("doc_id").distinct(), "leaks")
+    return join_texts(docs, leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,7 +49,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """The documents that the mix takes, with ``copies``: how often each is to be used."""
     mix = mixing.pareto_mix(mixing.document_sizes(docs))
     copies = mix.filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.drop("copies").join(copies, "doc_id")
+    return join_texts(docs.drop("copies"), write_table(copies, "mix-copies"), "doc_id")
 
 
 STAGES = [
