@@ -22,7 +22,7 @@ from tabflow.sources.tables import read_table
 BUCKETS = 16_384
 MAX_TRUSTED = 20_000
 MIN_SCORE = -0.12
-SMOOTHING = 1.0
+PRIOR = 50.0
 
 
 def _word_hashes(text: Column) -> Column:
@@ -91,13 +91,13 @@ def ngram_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
         .agg(F.count("_trusted").alias("t"), F.count(F.lit(1)).alias("c"))
         .collect()
     )
-    t_all = sum(r.t for r in counts) + SMOOTHING * BUCKETS
-    c_all = sum(r.c for r in counts) + SMOOTHING * BUCKETS
-    if t_all == SMOOTHING * BUCKETS:
-        return [0.0] * BUCKETS
-    ratios = [math.log(c_all / t_all)] * BUCKETS
-    for r in counts:
-        ratios[r.bucket] = math.log((r.t + SMOOTHING) / t_all) - math.log((r.c + SMOOTHING) / c_all)
+    t_all, c_all = sum(r.t for r in counts), sum(r.c for r in counts)
+    # The corpus is the trusted model's prior, so an n-gram it lacks counts against a text, but not without limit.
+    prior = PRIOR + t_all / 100
+    ratios = [0.0] * BUCKETS
+    for r in counts if t_all else ():
+        share = r.c / c_all
+        ratios[r.bucket] = math.log((r.t + prior * share) / (t_all + prior) / share)
     return ratios
 
 
