@@ -8,6 +8,8 @@ applies unchanged to another (test rows) and costs no join.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -116,7 +118,7 @@ def joint_mode(
     """
     src = df
     if complete_only:
-        src = df.where(~F.greatest(*[is_missing(qcol(c)) for c in cols]))
+        src = df.where(~reduce(or_, [is_missing(qcol(c)) for c in cols]))
     counts = group_counts(src, cols, count_name)
     order = [F.col(count_name).desc()] + [qcol(c).asc_nulls_last() for c in cols]
     return counts.orderBy(*order).limit(1)

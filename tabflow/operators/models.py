@@ -16,23 +16,21 @@ from tabflow.runtime import new_output_path
 COEFFICIENT_SCHEMA = StructType(
     [StructField("feature", StringType()), StructField("coefficient", DoubleType())]
 )
+# Tasks per pass of a tree learner; raise it with the size of the training data.
+TREE_PARTITIONS = 64
 IMPORTANCE_SCHEMA = StructType(
     [StructField("feature", StringType()), StructField("importance", DoubleType())]
 )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Training rows over at least as many partitions as the cluster runs tasks.
+def spread(df: DataFrame, partitions: int = TREE_PARTITIONS) -> DataFrame:
+    """Training rows over a fixed number of partitions, placed and ordered by their values.
 
-    Tree learners run one task per partition in every pass, each doing real
-    work, so a small input read from few files would leave most cores idle.
-    Inputs that already have enough partitions are left as they are (no
-    shuffle).
+    Tree learners draw their bootstrap samples per partition and row position.
+    With both fixed by the data, a seed gives the same trees on any cluster.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    place = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    return df.repartition(partitions, place).sortWithinPartitions(place)
 
 
 def fit_logistic(

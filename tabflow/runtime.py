@@ -28,8 +28,9 @@ def work_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"Set {_CONF_KEY} to a folder every executor can reach before running tabflow jobs"
             )
-        path = tempfile.mkdtemp(prefix="tabflow-")
-        spark.conf.set(_CONF_KEY, path)
+        # The setting itself is fixed once a session runs; the context keeps the folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tabflow-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

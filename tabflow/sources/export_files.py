@@ -23,8 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Quoted field, with doubled quotes inside it.
-_QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*"'
+# Text between two quotes. A field with doubled quotes is several such pieces in a row.
+_QUOTED = r'"[^"]*+"'
 
 
 @dataclass(frozen=True)
@@ -123,20 +123,16 @@ def _by_kind(file_name: Column, pick) -> Column:
     return expr
 
 
-def assemble_records(
-    lines: DataFrame, block_lines: int = 65536, max_record_lines: int = 10000
-) -> DataFrame:
+def assemble_records(lines: DataFrame, block_lines: int = 65536) -> DataFrame:
     """Rebuild records from physical lines.
 
     Input: ``file_name``, ``line_no``, ``line``. Output: one row per record
     (header and empty records included) with ``file_name``, ``line_no`` (the
-    record's first line), ``record`` (its lines joined by line breaks),
-    ``n_lines`` and ``truncated``.
+    record's first line), ``record`` (all its lines joined by line breaks) and
+    ``n_lines``.
 
-    An unclosed quote would make the rest of its file one record; only its
-    first ``max_record_lines`` lines are gathered (``n_lines`` still counts
-    them all and ``truncated`` flags it), so no task ever holds a whole file.
-    Such a record has the wrong field count and lands in quarantine.
+    Records are whole at any length. An unclosed quote makes the rest of its
+    file one record, which has the wrong field count and lands in quarantine.
     """
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     keyed = F.col("file_name").isNotNull() & F.col("line_no").isNotNull()
@@ -187,9 +183,8 @@ def assemble_records(
         "record_line",
         F.coalesce(F.max(F.when(starts, F.col("line_no"))).over(upto), F.col("prev_start")),
     )
-    kept = F.col("line_no") - F.col("record_line") < F.lit(max_record_lines)
     grouped = tagged.groupBy("file_name", "record_line").agg(
-        F.array_sort(F.collect_list(F.when(kept, F.struct("line_no", "line")))).alias("parts"),
+        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
         F.count(F.lit(1)).alias("n_lines"),
     )
     return grouped.select(
@@ -197,27 +192,19 @@ def assemble_records(
         F.col("record_line").cast("int").alias("line_no"),
         F.array_join(F.col("parts")["line"], "\n").alias("record"),
         F.col("n_lines").cast("int").alias("n_lines"),
-        (F.col("n_lines") > F.lit(max_record_lines)).alias("truncated"),
     )
 
 
 def field_count(record: Column, sep: str) -> Column:
     """Number of fields: separators outside double quotes, plus one."""
-    stripped = F.regexp_replace(record, _QUOTED_FIELD, "")
+    stripped = F.regexp_replace(record, _QUOTED, "")
     return F.size(F.split(stripped, "\\" + sep if sep in ".|^$*+?()[]{}\\" else sep, -1))
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Add ``kind``, ``expected`` and ``fields`` and flag header and empty records.
-
-    A truncated record (see :func:`assemble_records`) never counts as well formed.
-    """
+    """Add ``kind``, ``expected`` and ``fields`` and flag header and empty records."""
     kind = kind_of(F.col("file_name"))
-    counted = _by_kind(F.col("file_name"), lambda fmt: field_count(F.col("record"), fmt.sep))
-    if "truncated" in records.columns:
-        fields = F.when(F.col("truncated"), F.lit(-1)).otherwise(counted)
-    else:
-        fields = counted
+    fields = _by_kind(F.col("file_name"), lambda fmt: field_count(F.col("record"), fmt.sep))
     expected = _by_kind(F.col("file_name"), lambda fmt: F.lit(fmt.width))
     return records.select(
         "*",

@@ -109,17 +109,24 @@ def test_stream_ingest_equals_batch_read_across_restarts(spark, sf001, tmp_path)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_runaway_record_is_bounded_and_quarantined(spark):
+def test_unclosed_quote_is_quarantined_whole(spark):
     # Made-up file whose second line opens a quote that never closes.
     rows = [HEADER, '1,"never closed,7,Ann'] + [f"{i},x,9,Cy,East" for i in range(3, 40)]
     data = [("listings/b.csv", i + 1, line) for i, line in enumerate(rows)]
     lines = spark.createDataFrame(data, "file_name string, line_no int, line string")
-    recs = ex.assemble_records(lines, max_record_lines=5).where("line_no = 2").first()
-    assert recs.n_lines == len(rows) - 1 and recs.truncated and recs.record.count("\n") == 4
     bad = ex.malformed_records(lines).collect()
-    assert [r.line_no for r in bad] == [2] and bad[0].fields != ex.LISTINGS.width
-    capped = ex.classify_records(ex.assemble_records(lines, max_record_lines=5))
-    assert capped.where("line_no = 2").first().fields == -1
+    assert [r.line_no for r in bad] == [2] and bad[0].record == "\n".join(rows[1:])
+
+
+def test_long_and_quote_heavy_records_stay_whole(spark):
+    # Made-up titles: one of 10,002 lines, one of 200,000 doubled quotes.
+    tail = ",7,Ann,East,Old Town,1.0,2.0,Private room,50,1,0,,,1,10"
+    title = ['1,"first', *["more"] * 10000, 'last"' + tail, '2,"' + '""' * 200000 + '"' + tail]
+    data = [("listings/c.csv", i + 1, line) for i, line in enumerate([HEADER, *title])]
+    lines = spark.createDataFrame(data, "file_name string, line_no int, line string")
+    records = {r.line_no: r for r in ex.data_records(lines).collect()}
+    assert {n: r.fields for n, r in records.items()} == {2: 16, 10004: 16}
+    assert records[2].n_lines == 10002 and ex.malformed_records(lines).count() == 0
 
 
 def _python_records(lines):

@@ -19,7 +19,7 @@ def _newton(x: np.ndarray, y: np.ndarray, iters: int = 50) -> np.ndarray:
         p = 1 / (1 + np.exp(-xb @ w))
         grad = xb.T @ (y - p)
         hess = xb.T @ (xb * (p * (1 - p))[:, None])
-        w += np.linalg.solve(hess, grad)
+        w += np.linalg.lstsq(hess, grad, rcond=None)[0]
     return w
 
 
@@ -106,3 +106,9 @@ def test_workflow_variant_laws(spark, sf001):
     lm = listings.listing_price(lraw, fit_on="train", write_outputs=False)["metrics"].first()
     selected = listings.keyed_split(lraw, "id", 1234).where(F.col("split") == "test").count()
     assert lm.test_rows == selected
+
+
+def test_forest_input_does_not_depend_on_partitions(spark):
+    rows = spark.range(500).selectExpr("id", "id % 7 as label")
+    placed = lambda df: [r.id for r in models.spread(df, 4).collect()]
+    assert placed(rows.repartition(3)) == placed(rows.repartition(11))

@@ -316,3 +316,13 @@ def test_indexing_refuses_unbounded_categories(spark):
     with pytest.raises(ValueError, match="too many categories"):
         feat.check_category_counts(df, ["v"], max_categories=100)
     feat.check_category_counts(df, ["v"], max_categories=1000)
+
+
+def test_joint_mode_of_one_complete_column(spark):
+    df = spark.createDataFrame([(None,), (None,), ("a",)], "c string")
+    assert impute.joint_mode(df, ["c"], complete_only=True).first().c == "a"
+
+
+def test_class_without_true_rows_has_metrics(spark):
+    table = metrics.confusion_counts(spark.createDataFrame([(0.0, 1.0), (0.0, 0.0)], "label double, prediction double"), "label", "prediction")
+    assert metrics.per_class_metrics(table).count() == 2
