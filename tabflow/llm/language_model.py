@@ -182,20 +182,16 @@ class Restaurants:
             keys, customers, d = self.keys[level], self.customers[level], self.discounts[level]
             others = np.bincount(keys >> 6, self.tables[level], SYMBOLS**level)[keys >> 6] - self.tables[level]
             likely = parent[keys & (SYMBOLS ** max(1, level) - 1)]
-            tables, seated = np.minimum(customers, 1), np.minimum(customers, 1).astype(float)
+            tables, seated = np.minimum(customers, 1), np.minimum(customers, 1)
             live = np.flatnonzero(customers > 1)
             while len(live):
-                t = tables[live]
-                new = (self.strength + d * (others[live] + t)) * likely[live]
-                # How many customers join old tables before one opens a new table: the product
-                # of their chances is a ratio of gamma functions, inverted here in closed form.
-                old = np.maximum(seated[live] - d * t + (new - 1) / 2, 1e-3)
-                with np.errstate(over="ignore"):
-                    wait = np.floor(old * (self.random.random(len(live)) ** (-1 / new) - 1)) + 1
-                seated[live] += wait
-                opened = seated[live] <= customers[live]
-                live = live[opened]
-                tables[live] += 1
+                # One customer at a time up to twenty; then a twentieth more at once, as the
+                # chance of a new table hardly changes among so few.
+                coming = np.minimum(customers[live] - seated[live], np.maximum(1, seated[live] // 20))
+                new = (self.strength + d * (others[live] + tables[live])) * likely[live]
+                chance = new / (seated[live] - d * tables[live] + new)
+                tables[live] += self.random.binomial(coming, chance)
+                seated[live] += coming
                 live = live[seated[live] < customers[live]]
             self.tables[level] = tables
             self._send_up(level)
