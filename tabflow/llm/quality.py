@@ -6,6 +6,11 @@ log-likelihood ratio of its n-grams under the two, divided by their number, so
 long and short documents compare. A fixed threshold on the score decides, the
 same for every document and every run.
 
+A few insults hardly move the mean of a long text. N-grams that trusted documents
+clearly avoid therefore weigh more: those found in less than half as many of them
+as in the corpus, by more than chance explains. That test counts documents, so one
+text that repeats a word many times does not decide.
+
 Null texts count as texts without words; they fail the surface rules.
 """
 
@@ -19,10 +24,13 @@ from pyspark.sql import functions as F
 from tabflow.llm.spans import WORD
 from tabflow.sources.tables import read_table
 
-BUCKETS = 16_384
+BUCKETS = 65_536
+# Word counts share their buckets in fours, as rare n-grams alone say little.
+COUNT_BUCKETS = BUCKETS // 4
 MAX_TRUSTED = 20_000
 MIN_SCORE = -0.12
 PRIOR = 50.0
+AVOIDED_DEVIATIONS, AVOIDED_WEIGHT = 4.0, 12.0
 
 
 def _word_hashes(text: Column) -> Column:
@@ -41,6 +49,14 @@ def _ngram_buckets(hashes: Column) -> Column:
     return F.transform(F.concat(hashes, pairs), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
 
 
+def _counters(buckets: Column) -> Column:
+    """What a document adds one to: a counter per n-gram, then one per distinct bucket."""
+    return F.concat(
+        F.transform(buckets, lambda b: b % COUNT_BUCKETS),
+        F.transform(F.array_distinct(buckets), lambda b: b + COUNT_BUCKETS),
+    )
+
+
 def _repeated_words(hashes: Column) -> Column:
     """Number of words inside five-word windows that occur twice or more."""
     windows = F.transform(
@@ -78,26 +94,36 @@ def ngram_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
     """Log ratio of trusted to corpus probability for every n-gram bucket.
 
     ``trusted_ids`` has one bounded column ``doc_id``. The corpus model counts
-    all documents. Only the ``BUCKETS`` counters reach the driver.
+    all documents. Only counters reach the driver, one or two for each bucket.
     """
     trusted = F.broadcast(trusted_ids.select(F.col("doc_id").alias("_id"), F.lit(1).alias("_trusted")))
     counts = (
         docs.select(F.col("doc_id").alias("_id"), _word_hashes(F.col("text")).alias("h"))
         .join(trusted, "_id", "left")
         # explode() would add a filter that computes the n-grams a second time.
-        .select("_trusted", F.explode_outer(_ngram_buckets(F.col("h"))).alias("bucket"))
+        .select("_trusted", F.explode_outer(_counters(_ngram_buckets(F.col("h")))).alias("bucket"))
         .filter(F.col("bucket").isNotNull())
         .groupBy("bucket")
         .agg(F.count("_trusted").alias("t"), F.count(F.lit(1)).alias("c"))
         .collect()
     )
-    t_all, c_all = sum(r.t for r in counts), sum(r.c for r in counts)
+    words = [r for r in counts if r.bucket < COUNT_BUCKETS]
+    t_all, c_all = sum(r.t for r in words), sum(r.c for r in words)
+    if not t_all:
+        return [0.0] * BUCKETS
     # The corpus is the trusted model's prior, so an n-gram it lacks counts against a text, but not without limit.
     prior = PRIOR + t_all / 100
-    ratios = [0.0] * BUCKETS
-    for r in counts if t_all else ():
+    shared = [0.0] * COUNT_BUCKETS
+    for r in words:
         share = r.c / c_all
-        ratios[r.bucket] = math.log((r.t + prior * share) / (t_all + prior) / share)
+        shared[r.bucket] = math.log((r.t + prior * share) / (t_all + prior) / share)
+    ratios = shared * (BUCKETS // COUNT_BUCKETS)
+    found = [r for r in counts if r.bucket >= COUNT_BUCKETS]
+    trusted_share = sum(r.t for r in found) / sum(r.c for r in found)
+    for r in found:
+        expected = r.c * trusted_share
+        if 2 * r.t < expected and expected - r.t > AVOIDED_DEVIATIONS * math.sqrt(expected + 1):
+            ratios[r.bucket - COUNT_BUCKETS] += AVOIDED_WEIGHT * math.log((r.t + 1) / (expected + 1))
     return ratios
 
 
@@ -117,7 +143,7 @@ def rate_documents(docs: DataFrame, ratios: list[float], min_score: float = MIN_
     """Surface counts, n-gram score and verdict for every document."""
     text = F.coalesce(F.col("text"), F.lit(""))
     # One folded constant; a literal per bucket would make the plan huge.
-    table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
+    table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
     counted = docs.select(
         "doc_id",
