@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.names import qcol
+from tabflow.operators.ordering import sorted_ranges, with_positions
+from tabflow.runtime import write_table
 
 
 def to_array(col: str | Column) -> Column:
@@ -74,21 +76,31 @@ def string_index(
     cols: Sequence[str],
     suffix: str = "_indexed",
     handle_invalid: str = "error",
-    null_stays_null: bool = False,
 ) -> tuple[DataFrame, StringIndexerModel]:
     """Fit and apply a multi-column indexer (one job for all columns).
 
-    ``null_stays_null`` keeps NULL input as a NULL index instead of failing.
+    The model holds every label; :func:`index_categories` has no such limit.
     """
-    mode = "keep" if null_stays_null else handle_invalid
     check_category_counts(df, cols)
-    model = string_indexer(cols, suffix, mode).fit(df)
-    out = model.transform(df)
-    if null_stays_null:
-        out = out.withColumns(
-            {c + suffix: F.when(qcol(c).isNotNull(), qcol(c + suffix)) for c in cols}
-        )
-    return out, model
+    model = string_indexer(cols, suffix, handle_invalid).fit(df)
+    return model.transform(df), model
+
+
+def index_categories(df: DataFrame, cols: Sequence[str], suffix: str = "_indexed") -> DataFrame:
+    """Add each text column's category index, for any number of categories.
+
+    Categories are numbered 0, 1, ... by descending frequency, ties by text, and
+    joined back to the rows; no label reaches the driver. NULL stays NULL.
+    """
+    cells = F.array(*[F.struct(F.lit(j).alias("column"), qcol(c).alias("category")) for j, c in enumerate(cols)])
+    counts = df.select(F.inline(cells)).filter("category IS NOT NULL").groupBy("column", "category").agg(F.count("*").alias("n"))
+    order = [F.desc("n"), F.col("category")]
+    numbered = with_positions(*sorted_ranges(counts.withColumn("one", F.lit(1)), ["column"], order, "one"), order, "one")
+    indices = write_table(numbered.select("column", "category", F.col("before").cast("double").alias("index")), "category-indices")
+    for j, c in enumerate(cols):
+        own = indices.filter(F.col("column") == j).select(F.col("category").alias(f"_category_{j}"), F.col("index").alias(c + suffix))
+        df = df.join(own, qcol(c) == F.col(f"_category_{j}"), "left").drop(f"_category_{j}")
+    return df
 
 
 def one_hot_encoder(

@@ -22,11 +22,12 @@ Integer columns with a modest spread resolve in the first pass, doubles in
 two or three. A first range may also be a bracket around an approximate
 quantile (:func:`first_brackets`): that pass also counts the values on
 either side of the bracket, so a bracket that misses its target costs one
-more pass, never a wrong value. Grouped quantiles look up each row's group
-ranges in a small map (:func:`grouped_select_ranks`), so a pass costs the
-same for any number of groups. Memory never depends on the number of rows,
+more pass, never a wrong value. Memory never depends on the number of rows,
 and a value repeated in a third of the rows is simply one bucket with a
 large count.
+
+Grouped quantiles (:func:`quantiles_of_counts`) count equal values per group
+and sort them in parallel ranges, whatever the number of groups.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +44,7 @@ from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, Struc
 
 from tabflow.functions.missing import is_present
 from tabflow.functions.names import qcol
+from tabflow.operators.ordering import sorted_ranges, with_positions
 
 DEFAULT_BUCKETS = 2048
 _MAX_PASSES = 48
@@ -443,141 +446,57 @@ __all__ = [
     "discrete_rank",
     "exact_quantile_table",
     "exact_quantiles",
+    "group_value_counts",
+    "grouped_exact_quantiles",
     "interpolated_quantiles",
     "present_values",
+    "quantiles_of_counts",
     "select_ranks",
     "series_stats",
 ]
 
 
-def grouped_select_ranks(
-    df: DataFrame,
-    values: Sequence[Column],
-    by: Column,
-    ranks: Callable[[int], Sequence[int]],
-    max_groups: int = 1000,
-    buckets: int = DEFAULT_BUCKETS,
-) -> list[tuple[object, list[tuple[int, list[float | None]]]]]:
-    """Exact values at ranks ``ranks(n)`` of each value column within each group.
-
-    One aggregation finds each group's count and range per column (at most
-    ``max_groups`` groups, checked). Every refinement pass then looks up the
-    open bucket ranges of a row's own group in a small map keyed by the
-    group, so a pass costs rows x targets per group, whatever the number of
-    groups. NULL is a group of its own. Returns, per group in sorted order,
-    (group, [(count, values) per value column]).
-    """
-    aggs = []
-    for j, x in enumerate(values):
-        aggs += [F.count(x).alias(f"n{j}"), F.min(x).alias(f"lo{j}"), F.max(x).alias(f"hi{j}")]
-    found = df.groupBy(by.alias("g")).agg(*aggs).limit(max_groups + 1).collect()
-    if len(found) > max_groups:
-        raise ValueError(f"more than {max_groups} groups")
-    found.sort(key=lambda r: (r["g"] is None, r["g"]))
-    groups = [r["g"] for r in found]
-    gtype = df.select(by.alias("g")).schema["g"].dataType
-    targets: list[_Target] = []
-    wanted: dict[tuple[int, int], list[int]] = {}
-    counts: dict[tuple[int, int], int] = {}
-    for gi, row in enumerate(found):
-        for j in range(len(values)):
-            n, lo, hi = row[f"n{j}"], row[f"lo{j}"], row[f"hi{j}"]
-            sid = gi * len(values) + j
-            counts[(gi, j)] = n
-            wanted[(gi, j)] = list(ranks(n)) if n else []
-            if n:
-                targets += _new_targets(sid, wanted[(gi, j)], n, lo, hi)
-    passes = 0
-    while any(not t.done for t in targets):
-        passes += 1
-        open_targets = [t for t in targets if not t.done]
-        probes: dict[tuple[int, float, float], int] = {}
-        few: dict[tuple[int, float, float], bool] = {}
-        for t in open_targets:
-            key = (t.series, t.lo, t.hi)
-            probes.setdefault(key, len(probes))
-            small = t.rows is not None and t.rows <= 16 * buckets
-            few[key] = few.get(key, True) and small
-        specs: dict[int, list[Column]] = {}
-        for (sid, lo, hi), pid in probes.items():
-            log = hi > lo and not math.isfinite(hi - lo)
-            start = _log_value(lo) if log else lo
-            width = (_log_value(hi) - _log_value(lo)) if log else hi - lo
-            scale = buckets / width if width > 0 else math.inf
-            exact = passes > _MAX_PASSES or few[(sid, lo, hi)] or not math.isfinite(scale)
-            specs.setdefault(sid, []).append(
-                F.struct(
-                    F.lit(pid).alias("pid"),
-                    F.lit(float(lo)).alias("lo"),
-                    F.lit(float(hi)).alias("hi"),
-                    F.lit(float(start)).alias("start"),
-                    F.lit(None if exact else scale).cast("double").alias("scale"),
-                    F.lit(bool(log)).alias("log"),
-                )
-            )
-        cells = []
-        for j, x in enumerate(values):
-            entries = []
-            for gi, g in enumerate(groups):
-                sid = gi * len(values) + j
-                if sid in specs:
-                    entries += [F.struct(F.lit(g).cast(gtype).alias("k")), F.array(*specs[sid])]
-            if not entries:
-                continue
-            lookup = F.try_element_at(F.create_map(*entries), F.struct(by.alias("k")))
-            cells.append(F.coalesce(F.transform(lookup, _bucketer(x, buckets)), F.array()))
-        keyed = df.select(F.explode(F.flatten(F.array(*cells))).alias("e")).select("e.p", "e.b", "e.x")
-        rows = (
-            keyed.where(F.col("b").isNotNull())
-            .groupBy("p", "b")
-            .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("lo"), F.max("x").alias("hi"))
-            .collect()
-        )
-        by_pid: dict[int, list] = {}
-        for row in rows:
-            by_pid.setdefault(row["p"], []).append(row)
-        for t in open_targets:
-            hist = sorted(by_pid.get(probes[(t.series, t.lo, t.hi)], []), key=lambda r: r["b"])
-            _narrow(t, hist)
-    found_values = {(t.series, t.rank): t.value for t in targets}
-    out = []
-    for gi, g in enumerate(groups):
-        per_col = []
-        for j in range(len(values)):
-            sid = gi * len(values) + j
-            per_col.append(
-                (counts[(gi, j)], [found_values.get((sid, r)) for r in wanted[(gi, j)]])
-            )
-        out.append((g, per_col))
-    return out
+def group_value_counts(df: DataFrame, values: Sequence[Column], by: Column) -> DataFrame:
+    """``g, series, x, c``: how often each value ``x`` of each series occurs in each group.
 
+    A missing value is kept with count 0, so that groups without values stay.
+    """
+    cells = F.array(*[F.struct(F.lit(j).alias("series"), x.alias("x")) for j, x in enumerate(values)])
+    return df.select(by.alias("g"), F.inline(cells)).groupBy("g", "series", "x").agg(F.count("x").alias("c"))
 
-def _bucketer(x: Column, buckets: int) -> Callable[[Column], Column]:
-    """Per looked-up spec: the row's probe id, bucket (or exact value) and value."""
 
-    def bucket(spec: Column) -> Column:
-        inside = (x >= spec["lo"]) & (x <= spec["hi"])
-        base = F.when(spec["log"], _log_key(x)).otherwise(x)
-        position = F.floor((base - spec["start"]) * spec["scale"])
-        split = F.greatest(F.lit(0), F.least(position, F.lit(buckets - 1))).cast("double")
-        key = F.when(spec["scale"].isNull(), x).otherwise(split)
-        return F.struct(spec["pid"].alias("p"), F.when(inside, key).alias("b"), x.alias("x"))
+def _ranks(p: float, n: Column, interpolated: bool) -> tuple[Column, Column, Column]:
+    """Lower rank, upper rank and the upper one's weight, in decimals and so without rounding error."""
+    share = F.lit(f"{Decimal(repr(float(p))):f}").cast("decimal(18,17)")
+    if not interpolated:
+        rank = F.greatest(F.lit(1), F.ceil(share * n.cast("decimal(18,0)")).cast("long"))
+        return rank, rank, F.lit(0.0)
+    place = share * (n - 1).cast("decimal(18,0)")
+    base = F.floor(place).cast("long")
+    return base + 1, F.least(base + 2, n), (place - F.floor(place)).cast("double")
 
-    return bucket
 
+def quantiles_of_counts(counts: DataFrame, probs: Sequence[float], interpolated: bool = False) -> DataFrame:
+    """``g, series, n, quantiles`` from :func:`group_value_counts`, for any number of groups.
 
-def grouped_exact_quantiles(
-    df: DataFrame,
-    col: str,
-    by: str,
-    probs: Sequence[float],
-    max_groups: int = 1000,
-) -> list[tuple[object, int, list[float | None]]]:
-    """Exact quantiles of ``col`` per value of a low-cardinality column ``by``.
-
-    NULL in ``by`` is a group of its own; see :func:`grouped_select_ranks`.
+    Values are sorted in parallel ranges, and only the ranges that hold a wanted
+    rank are looked at again. A group of any size is spread over many tasks.
     """
-    result = grouped_select_ranks(
-        df, [present_values(df, col)], qcol(by), _rank_fn(probs), max_groups
-    )
-    return [(g, cols[0][0], cols[0][1] if cols[0][0] else [None] * len(probs)) for g, cols in result]
+    order = [F.col("x")]
+    rows, places = sorted_ranges(counts, ["g", "series"], order, "c")
+    ranks = [r for p in probs for r in _ranks(p, F.col("total"), interpolated)[:2]]
+    holds = F.exists(F.array(*ranks), lambda r: (r > F.col("start")) & (r <= F.col("start") + F.col("own")))
+    placed = with_positions(rows, places.filter((F.col("total") == 0) | holds), order, "c")
+    here = lambda r: F.max(F.when((r > F.col("before")) & (r <= F.col("before") + F.col("c")), F.col("x")))
+    found = placed.groupBy("g", "series", "total").agg(*[here(r).alias(f"r{i}") for i, r in enumerate(ranks)])
+    quantiles = []
+    for i, p in enumerate(probs):
+        low, high, weight = F.col(f"r{2 * i}"), F.col(f"r{2 * i + 1}"), _ranks(p, F.col("total"), interpolated)[2]
+        quantiles.append(F.when(weight == 0, low).otherwise(low + (high - low) * weight))
+    return found.select("g", "series", F.col("total").alias("n"), F.array(*quantiles).alias("quantiles"))
+
+
+def grouped_exact_quantiles(df: DataFrame, col: str, by: str, probs: Sequence[float]) -> DataFrame:
+    """``g, n, quantiles``: exact quantiles of ``col`` per value of ``by``; NULL is a group of its own."""
+    counts = group_value_counts(df, [present_values(df, col)], qcol(by))
+    return quantiles_of_counts(counts, probs).drop("series")

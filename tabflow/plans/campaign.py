@@ -217,7 +217,7 @@ def education_response_after_trim(spark: SparkSession, data_dir: str) -> DataFra
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index Education and Marital_Status by descending frequency, ties by text."""
     df = contacts(spark, data_dir)
-    indexed, _ = feat.string_index(df, CATEGORICAL, "_indexed", null_stays_null=True)
+    indexed = feat.index_categories(df, CATEGORICAL)
     return indexed.select("ID", "Education_indexed", "Marital_Status_indexed")
 
 

@@ -208,16 +208,10 @@ def listing_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact, non-interpolated price percentiles per room type."""
     typed = typed_listings(raw_listings(spark, data_dir)).select("room_type", "price")
     probs = [0.01, 0.25, 0.5, 0.75, 0.95, 0.99]
-    rows = [
-        (g, n, *[None if v is None else int(v) for v in vals])
-        for g, n, vals in grouped_exact_quantiles(typed, "price", "room_type", probs)
-        if n
-    ]
-    schema = StructType(
-        [StructField("room_type", StringType()), StructField("n", LongType())]
-        + [StructField(p, IntegerType()) for p in ["p01", "p25", "p50", "p75", "p95", "p99"]]
+    names = ["p01", "p25", "p50", "p75", "p95", "p99"]
+    return grouped_exact_quantiles(typed, "price", "room_type", probs).filter("n > 0").select(
+        F.col("g").alias("room_type"), "n", *[F.col("quantiles")[i].cast("int").alias(name) for i, name in enumerate(names)]
     )
-    return spark.createDataFrame(rows, schema)
 
 
 def listing_price_range_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,7 +193,7 @@ def test_exact_quantiles_match_brute_force(spark, seed):
     values = [r[0] for r in rows]
     assert n == sum(1 for v in values if v is not None and not math.isnan(v))
     assert got == [_brute_rank(values, p) for p in probs]
-    for g, gn, gvals in grouped_exact_quantiles(df, "x", "g", [0.25, 0.5]):
+    for g, gn, gvals in grouped_exact_quantiles(df, "x", "g", [0.25, 0.5]).collect():
         sub = [v for v, k in rows if k == g]
         assert gvals == [_brute_rank(sub, 0.25), _brute_rank(sub, 0.5)]
 
@@ -306,11 +306,35 @@ def test_grouped_quantiles_with_infinities(spark):
     rows = [(g, v) for g in ("a", "b") for v in ([-inf, inf, inf, 1e300] if g == "a" else [])]
     rows += [(rng.choice(["a", "b", None]), rng.uniform(-50, 50)) for _ in range(2000)]
     df = spark.createDataFrame(rows, "g string, x double")
-    for g, n, vals in grouped_exact_quantiles(df, "x", "g", [0.001, 0.5, 0.999, 1.0]):
+    for g, n, vals in grouped_exact_quantiles(df, "x", "g", [0.001, 0.5, 0.999, 1.0]).collect():
         sub = [v for k, v in rows if k == g]
         assert n == len(sub) and vals == [_brute_rank(sub, p) for p in [0.001, 0.5, 0.999, 1.0]]
 
 
+def test_quantiles_of_many_groups(spark):
+    df = spark.range(40000).selectExpr("id % 5000 AS g", "CAST(id DIV 5000 AS DOUBLE) AS x")
+    found = grouped_exact_quantiles(df, "x", "g", [0.25, 1.0]).collect()
+    assert len(found) == 5000 and all((r.n, r.quantiles) == (8, [1.0, 7.0]) for r in found)
+
+
+def test_grouped_boxplot_keeps_groups_without_values(spark):
+    rows = [("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 4.0), ("a", 5.0), ("a", 100.0), ("b", None), (None, 7.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.group: tuple(r)[2:] for r in profile.boxplot_stats(df, ["x"], by="g").collect()}
+    assert got == {
+        "a": (6, 2.25, 3.5, 4.75, 1.0, 5.0, 0, 1),
+        "b": (0, None, None, None, None, None, 0, 0),
+        None: (1, 7.0, 7.0, 7.0, 7.0, 7.0, 0, 0),
+    }
+
+
+def test_index_of_very_many_categories(spark):
+    df = spark.range(200001).selectExpr("IF(id = 200000, 'c7', 'c' || id) AS v").union(spark.sql("SELECT CAST(NULL AS STRING)"))
+    got = {r.v: r.v_i for r in feat.index_categories(df, ["v"], "_i").collect()}
+    names = sorted(f"c{i}" for i in range(200000) if i != 7)
+    assert got == {"c7": 0.0, None: None} | {name: i + 1.0 for i, name in enumerate(names)}
+
+
 def test_indexing_refuses_unbounded_categories(spark):
     df = spark.range(0, 500).selectExpr("CAST(id AS STRING) AS v")
     with pytest.raises(ValueError, match="too many categories"):
