@@ -60,7 +60,9 @@ def record_splitter() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFram
 def landed_files(spark: SparkSession, landing_dir: str, pattern: str = "*.csv") -> DataFrame:
     """A stream of whole landed files: ``file_name`` (relative to the landing
     folder) and ``content``."""
-    root = landing_dir.rstrip("/").rsplit("/", 1)[-1]
+    # The listed path names the store too; the folder's own name may also occur above it.
+    store = r"[^/:]+:(?://[^/]*)?"
+    folder = re.sub(f"^{store}", "", landing_dir).rstrip("/")
     stream = (
         spark.readStream.format("text")
         .option("wholetext", True)
@@ -69,7 +71,7 @@ def landed_files(spark: SparkSession, landing_dir: str, pattern: str = "*.csv")
         .load(landing_dir)
     )
     relative = F.regexp_extract(
-        F.col("_metadata.file_path"), "^.*?/" + re.escape(root) + "/(.*)$", 1
+        F.col("_metadata.file_path"), f"^{store}{re.escape(folder)}/(.*)$", 1
     )
     return stream.select(relative.alias("file_name"), F.col("value").alias("content"))
 

@@ -93,7 +93,7 @@ def test_stream_ingest_equals_batch_read_across_restarts(spark, sf001, tmp_path)
     by_file = defaultdict(list)
     for r in lines.collect():
         by_file[r.file_name].append((r.line_no, r.line))
-    landing = tmp_path / "landing"
+    landing = tmp_path / "landing" / "landing"
     names = sorted(by_file)
     out = tmp_path / "out"
     for batch in (names[: len(names) // 2], names[len(names) // 2 :]):
