@@ -407,7 +407,8 @@ def approx_quantiles(
     ``quantiles`` (array of doubles, input values whose rank is within
     ``relative_error * n`` of the exact rank). NULL and NaN are skipped.
     """
-    accuracy = max(1, int(round(1.0 / relative_error)))
+    # The sketch rounds ranks up, which can cost one more; half the error leaves room for it.
+    accuracy = max(1, math.ceil(2.0 / relative_error))
     aggs = []
     for i, c in enumerate(cols):
         x = present_values(df, c)

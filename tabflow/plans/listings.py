@@ -334,6 +334,8 @@ def listing_price(
         data = train.withColumn("split", F.lit("train")).unionByName(
             test.withColumn("split", F.lit("test"))
         )
+        if write_outputs:
+            data = write_table(data, "listing_fit_on_train_rows")
         invalid = "keep"
     else:
         cleaned, state = clean_listings(df)

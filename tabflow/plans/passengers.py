@@ -305,6 +305,9 @@ def passenger_survival(
     else:
         cleaned, state = clean_passengers(df)
         data = keyed_split(cleaned, KEY, split_seed)
+    if write_outputs:
+        # Several passes follow; the raw table is cleaned once for all of them.
+        data = write_table(data, "passenger_clean_rows")
     pipe = feat.feature_pipeline(NUMERIC_FEATURES, CATEGORICAL, "onehot", "_index", invalid)
     fit_rows = data.where(F.col("split") == "train") if fit_on == "train" else data
     feat.check_category_counts(fit_rows, CATEGORICAL)

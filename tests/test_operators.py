@@ -220,7 +220,7 @@ def test_approx_quantiles_stay_within_rank_error(spark):
     s = sorted(values)
     for p, q in zip([0.25, 0.75], row.quantiles):
         rank = s.index(q) + 1
-        assert abs(rank - discrete_rank(p, len(s))) <= 0.01 * len(s) + 1
+        assert abs(rank - discrete_rank(p, len(s))) <= 0.01 * len(s)
 
 
 def test_boxplot_whiskers_and_outliers(spark):
