@@ -46,6 +46,16 @@ def test_approximate_quartiles_of_contacts(spark, sf0001):
             assert rank_distance(raw[r.column_name], q, p) <= 0.01 * r.n
 
 
+def test_summary_quartiles_stay_within_their_rank_error(spark, sf001):
+    raw = table(sf001, "campaign_contacts")
+    for r in campaign.campaign_summary(spark, sf001).filter("mean IS NOT NULL").collect():
+        values = raw[r.column_name]
+        assert (r.n, r.min_value, r.max_value) == (values.notna().sum(), values.min(), values.max())
+        assert r.mean == pytest.approx(values.mean()) and r.stddev == pytest.approx(values.std())
+        for p, q in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            assert rank_distance(values, q, p) <= 1e-4 * r.n
+
+
 def test_auc_of_spend_score(spark, sf0001):
     raw = table(sf0001, "campaign_contacts").dropna(subset=["Income"])
     score, positive = raw[campaign.SPEND].sum(axis=1) - 10 * raw["Recency"], raw["Response"] == 1
