@@ -9,7 +9,8 @@ same for every document and every run.
 A few insults hardly move the mean of a long text. N-grams that trusted documents
 clearly avoid therefore weigh more: those found in less than half as many of them
 as in the corpus, by more than chance explains. That test counts documents, so one
-text that repeats a word many times does not decide.
+text that repeats a word many times does not decide. Every n-gram is tested on its own
+counts, as common words in the same bucket would hide a rare insult.
 
 Null texts count as texts without words; they fail the surface rules.
 """
@@ -18,10 +19,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm.spans import WORD
+from tabflow.runtime import write_table
 from tabflow.sources.tables import read_table
 
 BUCKETS = 65_536
@@ -38,23 +40,26 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _ngram_buckets(hashes: Column) -> Column:
-    """Buckets of a document's word unigrams and bigrams, from its word hashes."""
+class Ratios(list):
+    """Log ratio of every n-gram bucket, and what ``avoided`` n-grams add to it, by their hash."""
+
+    avoided: dict[int, float] = {}
+
+
+def _ngrams(hashes: Column) -> Column:
+    """Hashes of a document's word unigrams and bigrams, from its word hashes."""
     pairs = F.zip_with(
         F.slice(hashes, 2, F.greatest(F.size(hashes), F.lit(1))),
         hashes,
         lambda after, before: F.xxhash64(before, after),
     )
     # zip_with pads the shorter side, so the last pair is (last word, nothing).
-    return F.transform(F.concat(hashes, pairs), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
+    return F.concat(hashes, pairs)
 
 
-def _counters(buckets: Column) -> Column:
-    """What a document adds one to: a counter per n-gram, then one per distinct bucket."""
-    return F.concat(
-        F.transform(buckets, lambda b: b % COUNT_BUCKETS),
-        F.transform(F.array_distinct(buckets), lambda b: b + COUNT_BUCKETS),
-    )
+def _counters(ngrams: Column) -> Column:
+    """What a document adds one to: a counter per n-gram, shared by many, then one per distinct n-gram."""
+    return F.concat(F.transform(ngrams, lambda h: F.pmod(h, F.lit(COUNT_BUCKETS))), F.array_distinct(ngrams))
 
 
 def _repeated_words(hashes: Column) -> Column:
@@ -90,43 +95,61 @@ def _covered(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(total)
 
 
-def ngram_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
+def ngram_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> Ratios:
     """Log ratio of trusted to corpus probability for every n-gram bucket.
 
     ``trusted_ids`` has one bounded column ``doc_id``. The corpus model counts
-    all documents. Only counters reach the driver, one or two for each bucket.
+    all documents. Only the shared counters and the avoided n-grams reach the driver. An
+    avoided one is in many documents, so their number does not grow with the corpus.
     """
     trusted = F.broadcast(trusted_ids.select(F.col("doc_id").alias("_id"), F.lit(1).alias("_trusted")))
     counts = (
         docs.select(F.col("doc_id").alias("_id"), _word_hashes(F.col("text")).alias("h"))
         .join(trusted, "_id", "left")
         # explode() would add a filter that computes the n-grams a second time.
-        .select("_trusted", F.explode_outer(_counters(_ngram_buckets(F.col("h")))).alias("bucket"))
+        .select("_trusted", F.explode_outer(_counters(_ngrams(F.col("h")))).alias("bucket"))
         .filter(F.col("bucket").isNotNull())
         .groupBy("bucket")
         .agg(F.count("_trusted").alias("t"), F.count(F.lit(1)).alias("c"))
-        .collect()
     )
-    words = [r for r in counts if r.bucket < COUNT_BUCKETS]
+    shared_counter = F.col("bucket").between(0, COUNT_BUCKETS - 1)
+    totals = Observation()
+    own = F.when(~shared_counter, F.col("c"))
+    counts = counts.observe(totals, F.sum(F.when(~shared_counter, F.col("t"))).alias("t"), F.sum(own).alias("c"))
+    # Chance explains the absence of any n-gram in no more documents than this.
+    counts = write_table(counts.filter(shared_counter | (F.col("c") > AVOIDED_DEVIATIONS**2)), "quality-counts")
+    words = counts.filter(shared_counter).collect()
     t_all, c_all = sum(r.t for r in words), sum(r.c for r in words)
     if not t_all:
-        return [0.0] * BUCKETS
+        return Ratios([0.0] * BUCKETS)
     # The corpus is the trusted model's prior, so an n-gram it lacks counts against a text, but not without limit.
     prior = PRIOR + t_all / 100
     shared = [0.0] * COUNT_BUCKETS
     for r in words:
         share = r.c / c_all
         shared[r.bucket] = math.log((r.t + prior * share) / (t_all + prior) / share)
-    ratios = shared * (BUCKETS // COUNT_BUCKETS)
-    found = [r for r in counts if r.bucket >= COUNT_BUCKETS]
-    trusted_share = sum(r.t for r in found) / sum(r.c for r in found)
-    for r in found:
-        expected = r.c * trusted_share
-        if 2 * r.t < expected and expected - r.t > AVOIDED_DEVIATIONS * math.sqrt(expected + 1):
-            ratios[r.bucket - COUNT_BUCKETS] += AVOIDED_WEIGHT * math.log((r.t + 1) / (expected + 1))
+    ratios = Ratios(shared * (BUCKETS // COUNT_BUCKETS))
+    expected = F.col("c") * (totals.get["t"] / totals.get["c"])
+    found = counts.filter(~shared_counter).select("bucket", "t", expected.alias("expected")).filter(
+        (2 * F.col("t") < F.col("expected")) & (F.col("expected") - F.col("t") > AVOIDED_DEVIATIONS * F.sqrt(F.col("expected") + 1))
+    )
+    ratios.avoided = {r.bucket: AVOIDED_WEIGHT * math.log((r.t + 1) / (r.expected + 1)) for r in found.collect()}
     return ratios
 
 
+def _avoided_weight(ngrams: Column, avoided: dict[int, float]) -> Column:
+    """Sum of the weights of all avoided n-grams in a document."""
+    if not avoided:
+        return F.lit(0.0)
+    marked = {h % BUCKETS for h in avoided}
+    # Few n-grams share a bucket with an avoided one; only those are looked up in the list.
+    marks = F.split(F.lit(",".join("1" if b in marked else "0" for b in range(BUCKETS))), ",").cast("array<int>")
+    keys = F.split(F.lit(",".join(map(str, avoided))), ",").cast("array<bigint>")
+    weights = F.split(F.lit(",".join(f"{w:.4f}" for w in [0.0, *avoided.values()])), ",").cast("array<double>")
+    suspects = F.filter(ngrams, lambda h: F.get(marks, F.pmod(h, F.lit(BUCKETS)).cast("int")) == 1)
+    return F.aggregate(suspects, F.lit(0.0), lambda s, h: s + F.get(weights, F.array_position(keys, h).cast("int")))
+
+
 def trusted_documents(labels: DataFrame, most: int = MAX_TRUSTED) -> DataFrame:
     """Ids of at most ``most`` documents labelled good and not toxic, drawn by a hash of the id."""
     return (
@@ -158,8 +181,9 @@ def rate_documents(docs: DataFrame, ratios: list[float], min_score: float = MIN_
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("h")).alias("windows"),
-        F.aggregate(
-            _ngram_buckets(F.col("h")), F.lit(0.0), lambda s, b: s + F.get(table, b)
+        (
+            F.aggregate(_ngrams(F.col("h")), F.lit(0.0), lambda s, h: s + F.get(table, F.pmod(h, F.lit(BUCKETS)).cast("int")))
+            + _avoided_weight(_ngrams(F.col("h")), getattr(ratios, "avoided", {}))
         ).alias("ratio"),
     )
     rated = counted.select(
