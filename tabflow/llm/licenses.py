@@ -84,7 +84,7 @@ SENTENCES = [
 GATE = [
     b"licen", b"gpl", b"fdl", b"mpl", b"epl", b"eupl", b"cddl", b"osl", b"afl", b"bsl", b"zpl", b"lppl", b"ofl", b"odbl",
     b"cpl", b"apache", b"cecill", b"bsd", b"cc ", b"cc0", b"creative", b"permission", b"redistribution", b"warranty",
-    b"public", b"reserved", b"proprietary",
+    b"public", b"reserved", b"proprietary", b"wtfpl",
 ]
 
 
