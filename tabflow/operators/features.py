@@ -124,9 +124,9 @@ def one_hot(
     return model.transform(df), model
 
 
-def assembler(cols: Sequence[str], output: str = "features") -> VectorAssembler:
-    """Concatenate scalars and vectors in order; NULL or NaN input raises."""
-    return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid="error")
+def assembler(cols: Sequence[str], output: str = "features", missing: str = "error") -> VectorAssembler:
+    """Concatenate scalars and vectors in order; NULL or NaN input raises, or stays as NaN with ``"keep"``."""
+    return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid=missing)
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
@@ -160,12 +160,13 @@ def feature_pipeline(
     handle_invalid: str = "error",
     features: str = "features",
     scaled: str = "scaled_features",
+    missing: str = "error",
 ) -> Pipeline:
     """Index (and optionally one-hot encode) categories, assemble, then scale.
 
     ``encoding`` is ``"onehot"`` (n - 1 slots per category column, or n with
     ``handle_invalid="keep"``, unknowns all zeros) or ``"index"`` (the index
-    itself is the feature).
+    itself is the feature). ``missing`` says what :func:`assembler` does with gaps.
     """
     stages = []
     inputs = list(numeric)
@@ -180,7 +181,7 @@ def feature_pipeline(
             inputs += idx
         else:
             raise ValueError(f"unknown encoding {encoding!r}")
-    stages += [assembler(inputs, features), standard_scaler(features, scaled)]
+    stages += [assembler(inputs, features, missing), standard_scaler(features, scaled)]
     return Pipeline(stages=stages)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -43,7 +44,10 @@ def fit_logistic(
     settings = {"regParam": 0.0, "elasticNetParam": 0.0, "maxIter": 100, "tol": 1e-6}
     settings.update(params)
     lr = LogisticRegression(featuresCol=features, labelCol=label, **settings)
-    return lr.fit(train.withColumn(label, F.col(label).cast("double")))
+    fitted = lr.fit(train.withColumn(label, F.col(label).cast("double")))
+    # A fresh model carries its training summary and with it the session, which can't be
+    # sent to tasks once a query of the session was observed. A loaded one does not.
+    return LogisticRegressionModel.load(save_model(fitted, train.sparkSession, "logistic-model"))
 
 
 def predict_logistic(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
@@ -90,6 +94,11 @@ def forest_importances(
     return session.createDataFrame(list(zip(names, values)), IMPORTANCE_SCHEMA)
 
 
+def scorer(preparation: PipelineModel, model: Model) -> PipelineModel:
+    """Fitted preparation and model as one pipeline, to save and load together."""
+    return PipelineModel(stages=[*preparation.stages, model])
+
+
 def save_model(model, spark, name: str) -> str:
     """Save a fitted model or pipeline to a fresh folder; returns the path."""
     path = new_output_path(spark, name)

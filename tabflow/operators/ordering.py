@@ -36,3 +36,10 @@ def with_positions(rows: DataFrame, places: DataFrame, order: Sequence[Column],
     placed = rows.join(places.select("group", "range", "start", "total"), ["group", "range"])
     before = F.col("start") + F.sum(weight).over(inside) - F.col(weight)
     return placed.withColumn("before", before).drop("start", "group", "range")
+
+
+def ranked(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add ``rank`` (from 1, in the given order) and ``total``, the number of rows, to every row."""
+    whole = df.withColumn("_all", F.lit(0)).withColumn("_one", F.lit(1))
+    placed = with_positions(*sorted_ranges(whole, ["_all"], order, "_one"), order, "_one")
+    return placed.withColumn("rank", F.col("before") + 1).drop("before", "_all", "_one")

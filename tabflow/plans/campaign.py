@@ -299,6 +299,13 @@ def campaign_response(
     }
 
 
+def scaled_contacts(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Contacts with income, all their columns, ``split`` and the model's ``scaled_features``."""
+    data = keyed_split(with_income(df), KEY, seed)
+    feat.check_category_counts(data, CATEGORICAL)
+    return feat.feature_pipeline(NUMERIC_FEATURES, CATEGORICAL, "index", "_indexed").fit(data).transform(data)
+
+
 def campaign_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout quality of the campaign-response logistic model."""
     df = cols_ops.drop_columns(contacts(spark, data_dir), CONSTANT_COLUMNS)

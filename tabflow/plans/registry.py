@@ -7,9 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabflow.plans import campaign, exports, listings, passengers, splits
+from tabflow.plans import (
+    archives, campaign, exports, groupings, landed_contacts, listing_checks, listings, mailing, passengers, splits,
+)
 
-_MODULES = [campaign, listings, passengers, exports, splits]
+_MODULES = [campaign, mailing, landed_contacts, listings, listing_checks, passengers, groupings, exports, archives, splits]
 _HELPERS = {"contacts", "raw_listings", "raw_passengers", "export_lines", "assembled_features"}
 
 

@@ -5,10 +5,16 @@ explicit schema saves the extra inference scan and is what production jobs
 should pass. Quoted fields holding line breaks need ``multi_line=True``,
 which stops Spark from splitting a file across tasks, so it stays off unless
 asked for.
+
+:func:`write_delimited` and :func:`read_back` keep every value as it is. Text is
+quoted where it must be, with ``""`` for a quote. An empty field is NULL, and a
+quoted empty field is an empty text, as database exports write them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,7 +27,7 @@ def read_csv(
     schema: StructType | str | None = None,
     sep: str = ",",
     multi_line: bool = False,
-    **options: str,
+    **options: str | bool,
 ) -> DataFrame:
     """Read comma-separated (or ``sep``-separated) text with a header."""
     reader = spark.read.option("header", header).option("sep", sep)
@@ -41,7 +47,31 @@ def read_delimited(
     path: str | list[str],
     sep: str,
     schema: StructType | str | None = None,
-    **options: str,
+    **options: str | bool,
 ) -> DataFrame:
     """Read delimited text with a chosen separator, such as ``;``."""
     return read_csv(spark, path, sep=sep, schema=schema, **options)
+
+
+#: Both sides must agree on these: backslashes are plain text, outer white space counts.
+_EXACT = {
+    "header": True, "escape": '"', "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = ",", rows_per_file: int = 1_000_000) -> None:
+    """Write delimited text files with a header to the new folder ``path``.
+
+    A file with line breaks in its fields is read by one task, so large tables are
+    cut into files of at most ``rows_per_file`` rows.
+    """
+    writer = df.write.options(**_EXACT).options(sep=sep, nullValue="", emptyValue='""', maxRecordsPerFile=rows_per_file)
+    writer.mode("errorifexists").csv(path)
+
+
+def read_back(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """The rows that :func:`write_delimited` wrote, every value unchanged."""
+    # The reader takes one text for NULL. Drawn here, no stored text can equal it.
+    null = f"null-{uuid.uuid4()}"
+    return read_delimited(spark, path, sep, schema, multi_line=True, nullValue=null, emptyValue="", **_EXACT)

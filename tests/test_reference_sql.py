@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from tabflow.plans import archives as a
 from tabflow.plans import campaign as c
 from tabflow.plans import exports as e
+from tabflow.plans import groupings as g
+from tabflow.plans import listing_checks as k
 from tabflow.plans import listings as l
 from tabflow.plans import passengers as p
 from tabflow.plans import splits as s
@@ -70,6 +73,11 @@ MORE = [
     (l.listing_host_concentration, l.LISTING_HOST_CONCENTRATION_SQL),
     (c.campaign_enrolment_months, c.CAMPAIGN_ENROLMENT_MONTHS_SQL),
     (l.listing_review_recency, l.LISTING_REVIEW_RECENCY_SQL),
+    (a.delimited_archive_check, a.DELIMITED_ARCHIVE_CHECK_SQL),
+    (k.listing_area_price_check, k.LISTING_AREA_PRICE_CHECK_SQL),
+    (k.listing_review_rate_check, k.LISTING_REVIEW_RATE_CHECK_SQL),
+    (g.passenger_survival_breakdown, g.PASSENGER_SURVIVAL_BREAKDOWN_SQL),
+    (g.category_spelling_map, g.CATEGORY_SPELLING_MAP_SQL),
 ]
 
 
