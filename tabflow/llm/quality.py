@@ -12,14 +12,21 @@ as in the corpus, by more than chance explains. That test counts documents, so o
 text that repeats a word many times does not decide. Every n-gram is tested on its own
 counts, as common words in the same bucket would hide a rare insult.
 
+Most n-grams are too rare to pass that test. A first pass counts documents in a table of
+fixed size, where n-grams share counters. An n-gram is in no more documents than its
+counter says, so only those with a high counter are counted on their own in a second
+pass. None that could pass is missed, and the many rare ones are never shuffled.
+
 Null texts count as texts without words; they fail the surface rules.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm.spans import WORD
@@ -29,6 +36,8 @@ from tabflow.sources.tables import read_table
 BUCKETS = 65_536
 # Word counts share their buckets in fours, as rare n-grams alone say little.
 COUNT_BUCKETS = BUCKETS // 4
+# Counters of documents, shared by n-grams.
+DOCUMENT_COUNTERS = 1 << 20
 MAX_TRUSTED = 20_000
 MIN_SCORE = -0.12
 PRIOR = 50.0
@@ -57,9 +66,14 @@ def _ngrams(hashes: Column) -> Column:
     return F.concat(hashes, pairs)
 
 
+def _document_counter(ngram: Column) -> Column:
+    return COUNT_BUCKETS + F.pmod(ngram, F.lit(DOCUMENT_COUNTERS))
+
+
 def _counters(ngrams: Column) -> Column:
-    """What a document adds one to: a counter per n-gram, shared by many, then one per distinct n-gram."""
-    return F.concat(F.transform(ngrams, lambda h: F.pmod(h, F.lit(COUNT_BUCKETS))), F.array_distinct(ngrams))
+    """What a document adds one to: a counter per n-gram, then one per distinct n-gram. Many share each."""
+    buckets = F.transform(ngrams, lambda h: F.pmod(h, F.lit(COUNT_BUCKETS)))
+    return F.concat(buckets, F.transform(F.array_distinct(ngrams), _document_counter))
 
 
 def _repeated_words(hashes: Column) -> Column:
@@ -103,21 +117,19 @@ def ngram_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> Ratios:
     avoided one is in many documents, so their number does not grow with the corpus.
     """
     trusted = F.broadcast(trusted_ids.select(F.col("doc_id").alias("_id"), F.lit(1).alias("_trusted")))
-    counts = (
+    # Each step is a column of its own, as an expression used twice is computed twice.
+    hashed = (
         docs.select(F.col("doc_id").alias("_id"), _word_hashes(F.col("text")).alias("h"))
-        .join(trusted, "_id", "left")
-        # explode() would add a filter that computes the n-grams a second time.
-        .select("_trusted", F.explode_outer(_counters(_ngrams(F.col("h")))).alias("bucket"))
-        .filter(F.col("bucket").isNotNull())
-        .groupBy("bucket")
-        .agg(F.count("_trusted").alias("t"), F.count(F.lit(1)).alias("c"))
+        .select("_id", _ngrams(F.col("h")).alias("ngrams")).join(trusted, "_id", "left")
     )
-    shared_counter = F.col("bucket").between(0, COUNT_BUCKETS - 1)
-    totals = Observation()
-    own = F.when(~shared_counter, F.col("c"))
-    counts = counts.observe(totals, F.sum(F.when(~shared_counter, F.col("t"))).alias("t"), F.sum(own).alias("c"))
-    # Chance explains the absence of any n-gram in no more documents than this.
-    counts = write_table(counts.filter(shared_counter | (F.col("c") > AVOIDED_DEVIATIONS**2)), "quality-counts")
+
+    def counted(counters: Column) -> DataFrame:
+        # explode() would add a filter that computes the n-grams a second time.
+        exploded = hashed.select("_trusted", F.explode_outer(counters).alias("bucket")).filter(F.col("bucket").isNotNull())
+        return exploded.groupBy("bucket").agg(F.count("_trusted").alias("t"), F.count(F.lit(1)).alias("c"))
+
+    counts = write_table(counted(_counters(F.col("ngrams"))), "quality-counts")
+    shared_counter = F.col("bucket") < COUNT_BUCKETS
     words = counts.filter(shared_counter).collect()
     t_all, c_all = sum(r.t for r in words), sum(r.c for r in words)
     if not t_all:
@@ -129,25 +141,49 @@ def ngram_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> Ratios:
         share = r.c / c_all
         shared[r.bucket] = math.log((r.t + prior * share) / (t_all + prior) / share)
     ratios = Ratios(shared * (BUCKETS // COUNT_BUCKETS))
-    expected = F.col("c") * (totals.get["t"] / totals.get["c"])
-    found = counts.filter(~shared_counter).select("bucket", "t", expected.alias("expected")).filter(
-        (2 * F.col("t") < F.col("expected")) & (F.col("expected") - F.col("t") > AVOIDED_DEVIATIONS * F.sqrt(F.col("expected") + 1))
-    )
+    totals = counts.filter(~shared_counter).agg(F.sum("t").alias("t"), F.sum("c").alias("c")).first()
+    trusted_share = totals.t / totals.c
+    # Chance explains the absence of any n-gram that is expected in no more trusted documents than this.
+    high = counts.filter(~shared_counter & (F.col("c") * trusted_share > AVOIDED_DEVIATIONS**2)).select("bucket").collect()
+    expected = F.col("c") * trusted_share
+    found = counted(F.filter(F.array_distinct("ngrams"), _is_marked([r.bucket - COUNT_BUCKETS for r in high]))).select(
+        "bucket", "t", expected.alias("expected")
+    ).filter((2 * F.col("t") < F.col("expected")) & (F.col("expected") - F.col("t") > AVOIDED_DEVIATIONS * F.sqrt(F.col("expected") + 1)))
     ratios.avoided = {r.bucket: AVOIDED_WEIGHT * math.log((r.t + 1) / (r.expected + 1)) for r in found.collect()}
     return ratios
 
 
+def _numbers(values: Iterable, kind: str) -> Column:
+    """A constant array; a literal per number would make the plan huge."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
+def _is_marked(counters: list[int]) -> Callable[[Column], Column]:
+    """Test whether an n-gram's document counter is one of ``counters``, by a bit per counter."""
+    words = [0] * (DOCUMENT_COUNTERS // 32)
+    for c in counters:
+        words[c // 32] |= 1 << (c % 32)
+    bits = _numbers(words, "bigint")
+    place = lambda h: F.pmod(h, F.lit(DOCUMENT_COUNTERS))
+    word = lambda h: F.get(bits, F.shiftright(place(h), 5).cast("int"))
+    return lambda h: F.getbit(word(h), F.pmod(h, F.lit(32)).cast("int")) == 1
+
+
 def _avoided_weight(ngrams: Column, avoided: dict[int, float]) -> Column:
     """Sum of the weights of all avoided n-grams in a document."""
     if not avoided:
         return F.lit(0.0)
-    marked = {h % BUCKETS for h in avoided}
-    # Few n-grams share a bucket with an avoided one; only those are looked up in the list.
-    marks = F.split(F.lit(",".join("1" if b in marked else "0" for b in range(BUCKETS))), ",").cast("array<int>")
-    keys = F.split(F.lit(",".join(map(str, avoided))), ",").cast("array<bigint>")
-    weights = F.split(F.lit(",".join(f"{w:.4f}" for w in [0.0, *avoided.values()])), ",").cast("array<double>")
-    suspects = F.filter(ngrams, lambda h: F.get(marks, F.pmod(h, F.lit(BUCKETS)).cast("int")) == 1)
-    return F.aggregate(suspects, F.lit(0.0), lambda s, h: s + F.get(weights, F.array_position(keys, h).cast("int")))
+    # Sorted by bucket; each bucket knows where its own few start.
+    ordered = sorted(avoided, key=lambda h: h % BUCKETS)
+    firsts = [0] * BUCKETS
+    for i in reversed(range(len(ordered))):
+        firsts[ordered[i] % BUCKETS] = i + 1
+    most = max(Counter(h % BUCKETS for h in avoided).values())
+    starts, keys, weights = _numbers(firsts, "int"), _numbers(ordered, "bigint"), _numbers((f"{avoided[h]:.4f}" for h in ordered), "double")
+    start = lambda h: F.get(starts, F.pmod(h, F.lit(BUCKETS)).cast("int"))
+    suspects = F.filter(ngrams, lambda h: start(h) > 0)
+    own = lambda h, i: F.when(F.get(keys, start(h) + (i - 1)) == h, F.get(weights, start(h) + (i - 1))).otherwise(0.0)
+    return F.aggregate(suspects, F.lit(0.0), lambda s, h: s + sum((own(h, i) for i in range(1, most)), own(h, 0)))
 
 
 def trusted_documents(labels: DataFrame, most: int = MAX_TRUSTED) -> DataFrame:
@@ -165,8 +201,7 @@ def trusted_documents(labels: DataFrame, most: int = MAX_TRUSTED) -> DataFrame:
 def rate_documents(docs: DataFrame, ratios: list[float], min_score: float = MIN_SCORE) -> DataFrame:
     """Surface counts, n-gram score and verdict for every document."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    # One folded constant; a literal per bucket would make the plan huge.
-    table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
+    table = _numbers((f"{r:.4f}" for r in ratios), "double")
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
     counted = docs.select(
         "doc_id",
@@ -181,11 +216,10 @@ def rate_documents(docs: DataFrame, ratios: list[float], min_score: float = MIN_
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("h")).alias("windows"),
-        (
-            F.aggregate(_ngrams(F.col("h")), F.lit(0.0), lambda s, h: s + F.get(table, F.pmod(h, F.lit(BUCKETS)).cast("int")))
-            + _avoided_weight(_ngrams(F.col("h")), getattr(ratios, "avoided", {}))
-        ).alias("ratio"),
+        _ngrams(F.col("h")).alias("ngrams"),
     )
+    shared = F.aggregate("ngrams", F.lit(0.0), lambda s, h: s + F.get(table, F.pmod(h, F.lit(BUCKETS)).cast("int")))
+    counted = counted.withColumn("ratio", shared + _avoided_weight(F.col("ngrams"), getattr(ratios, "avoided", {})))
     rated = counted.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         _covered(F.col("windows")).cast("long").alias("n_repeat_words"),
