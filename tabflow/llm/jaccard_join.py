@@ -351,27 +351,28 @@ def similar_documents(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) ->
                 n.append(len(own))
                 node.append(_fingerprint(own))
                 counts.append(_class_counts(own).tobytes())
-            columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(counts, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "node", "counts"])
+            columns = [batch.column("doc_id"), batch.column("row"), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(counts, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "row", "n_shingles", "node", "counts"])
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = pa.array([own.view(np.int64) for _, own in _shingle_sets(batch.column("text"))], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("node"), own], names=["block", "node", "own"])
 
-    docs = docs.select("doc_id", "text")
+    # Ids may be null or stand on several texts, so texts are found again by a hash of both.
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     members = write_table(
-        docs.mapInArrow(measure, "doc_id long, n_shingles long, node long, counts binary"), "shingle-sets"
+        docs.mapInArrow(measure, "doc_id long, row long, n_shingles long, node long, counts binary"), "shingle-sets"
     )
     measured = members.select("node", "n_shingles", "counts").dropDuplicates(["node"])
     in_blocks = connected_components(_blocks(_regions(docs, shingle_levels(docs)), measured))
     # One document stands for all with the same shingles.
     chosen = (
-        members.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-        .join(in_blocks, "node").select("doc_id", "node", F.col("root").alias("block"))
+        members.filter("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row"))
+        .join(in_blocks, "node").select("row", "node", F.col("root").alias("block"))
     )
     sets = write_table(
-        join_texts(docs, write_table(chosen, "block-members"), "doc_id").select("block", "node", "text")
+        join_texts(docs, write_table(chosen, "block-members"), "row").select("block", "node", "text")
         .mapInArrow(collect_sets, "block long, node long, own array<long>").dropDuplicates(["node"]),
         "block-sets",
     )

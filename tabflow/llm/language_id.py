@@ -75,10 +75,11 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 2
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1))
     y = np.array([languages.index(x) for x in labels])
     random = np.random.default_rng(seed)
-    grams = []
+    # Texts stay bytes; the subwords of all of them would take eight times the memory.
+    data = []
     for text in texts:
         block = next(blocks(pa.array([text])))
-        grams.append(np.concatenate([g[: block.ends[0]] for g in _subwords(block.data)]).reshape(2, -1))
+        data.append(block.data[: block.ends[0] + 3].copy())
     embeddings = random.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights, bias = np.zeros((DIMENSIONS, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     used = np.array([i for i in range(len(texts)) if i % 8 or len(texts) < 16])
@@ -88,8 +89,8 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 2
             own, ids = [], []
             for row, i in enumerate(batch):
                 length = int(random.choice([8, 30, 120, 400]))
-                at = int(random.integers(0, max(1, grams[i].shape[1] - length)))
-                window = grams[i][:, at : at + length].ravel()
+                at = int(random.integers(0, max(1, len(data[i]) - 3 - length)))
+                window = np.concatenate(_subwords(data[i][at : at + length + 3]))
                 ids.append(window)
                 own.append(np.full(len(window), row))
             ids, own = np.concatenate(ids), np.concatenate(own)
@@ -132,9 +133,9 @@ def labelled_sample(docs: DataFrame, per_language: int = 1500, most_languages: i
     share = F.create_map(*[F.lit(x) for r in counts for x in (r.lang, min(1.0, per_language / r["count"]))])
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000.0
     # The same text twice teaches nothing, and a hot group of copies could fill the sample.
-    rows = labelled.filter(drawn < F.try_element_at(share, F.col("lang"))).dropDuplicates(["lang", "text"]).collect()
-    rows.sort(key=lambda r: (r.text, r.lang))
-    return [r.text for r in rows], [r.lang for r in rows]
+    rows = labelled.filter(drawn < F.try_element_at(share, F.col("lang"))).dropDuplicates(["lang", "text"]).toArrow()
+    rows = rows.sort_by([("text", "ascending"), ("lang", "ascending")])
+    return rows["text"].to_pylist(), rows["lang"].to_pylist()
 
 
 def _predict(docs: DataFrame, model: LanguageModel, carried: list[str]) -> DataFrame:

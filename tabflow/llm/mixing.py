@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tabflow.llm.joins import MOST_ROWS
 from tabflow.llm.spans import WORD
 from tabflow.runtime import write_table
 from tabflow.sources.tables import read_table
@@ -88,7 +89,7 @@ def pareto_mix(
     """
     # Small tables, written so that Spark knows their size and reads texts once.
     sizes = write_table(sizes, "mix-sizes")
-    targets = write_table(source_targets(sizes, weights, max_repeats), "mix-targets")
+    targets = _sent(source_targets(sizes, weights, max_repeats), "mix-targets")
     whole = F.floor(F.col("target") / F.col("source_size") + 1e-9)
     odds = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.col("share") * _preference() / F.col("evenness")))
     unit = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
@@ -121,12 +122,20 @@ def pareto_mix(
         .withColumn("taken", F.coalesce(reached <= F.col("rest"), F.lit(False)))
         .select("doc_id", "source", "size", "source_size", "target", "whole", "rest", "rank", "taken")
     )
-    return _fill_gaps(_fill_gaps(write_table(drawn, "mix-drawn"))).select(
+    # Equal rows are told apart by a number that is written with them.
+    drawn = write_table(drawn.withColumn("row", F.monotonically_increasing_id()), "mix-drawn")
+    return _fill_gaps(_fill_gaps(drawn)).select(
         "doc_id", "source", "size", "source_size", "target",
         (F.col("whole") + F.col("taken").cast("int")).cast("int").alias("copies"),
     )
 
 
+def _sent(per_source: DataFrame, name: str) -> DataFrame:
+    """A table with a row per source, sent to every task if it is small, so that large sources stay spread."""
+    written = write_table(per_source, name)
+    return F.broadcast(written) if written.count() <= MOST_ROWS else written
+
+
 def _fill_gaps(drawn: DataFrame) -> DataFrame:
     """Also take, per source, the largest document that fits what is left of the target.
 
@@ -136,18 +145,17 @@ def _fill_gaps(drawn: DataFrame) -> DataFrame:
     gaps = drawn.groupBy("source").agg(
         (F.first("rest") - F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0))).alias("gap")
     )
-    gaps = gaps.withColumnRenamed("source", "_source")
+    gaps = _sent(gaps.withColumnRenamed("source", "_source"), "mix-gaps")
     best = (
         drawn.filter(~F.col("taken") & (F.col("size") > 0))
         .join(gaps, F.col("source").eqNullSafe(F.col("_source")))
         .filter(F.col("size") <= F.col("gap"))
         .groupBy(F.col("source").alias("_source"))
-        .agg(F.max(F.struct("size", "rank", "doc_id")).alias("best"))
+        .agg(F.max(F.struct("size", "rank", "doc_id", "row"))["row"].alias("best"))
     )
-    fits = F.struct("size", "rank", "doc_id").eqNullSafe(F.col("best"))
     return (
-        drawn.join(best, F.col("source").eqNullSafe(F.col("_source")), "left")
-        .withColumn("taken", F.col("taken") | (F.col("best").isNotNull() & fits))
+        drawn.join(_sent(best, "mix-fillers"), F.col("source").eqNullSafe(F.col("_source")), "left")
+        .withColumn("taken", F.col("taken") | F.col("row").eqNullSafe(F.col("best")))
         .drop("_source", "best")
     )
 
