@@ -8,9 +8,16 @@ multiplied into one small table of scores per subword and language, which is
 all that prediction needs.
 
 The confidence is calibrated on texts held back from training: a temperature
-makes it match the share of right answers, and the rejection threshold is the
+makes it match the share of right answers, and answers are rejected below the
 confidence that all but one in a thousand rightly labelled texts exceed.
 
+A softmax can be sure of the wrong thing: a text in a language that nobody labelled
+still goes to the nearest learnt one. So an answer must also be typical. A text's
+subwords are looked up in how often the answered language uses them, and rejected if
+they are too rare. What is too rare is calibrated on the same texts, for several
+lengths: against its own language a text has to pass, and against the best of the
+other languages, as if its own had not been learnt, it has to fail.
+
 Texts that are null or have no letter are ``und``, score 0 and rejected. Without
 any labelled text every language is ``und``.
 """
@@ -30,6 +37,10 @@ from tabflow.sources.tables import read_table
 
 BUCKETS, DIMENSIONS = 1 << 14, 16
 UNKNOWN = "und"
+#: Bytes from which on a text is judged by the calibration for texts of that length.
+LENGTHS = (0, 40, 120, 500)
+#: Losing a document of a learnt language is this many times as bad as keeping one of another.
+KEEP = 20
 
 
 @dataclass
@@ -39,6 +50,8 @@ class LanguageModel:
     bias: np.ndarray
     temperature: float = 1.0
     threshold: float = 0.0
+    usual: np.ndarray | None = None  # log share of every subword bucket in every language
+    rarest: tuple[float, ...] = ()  # least mean of these shares, for each length in LENGTHS
 
 
 def _subwords(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,19 +63,35 @@ def _subwords(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (three * np.uint32(0x2C1B3C6D)) >> shift, (four * np.uint32(0x297A2D39)) >> shift
 
 
-def _scores(model: LanguageModel, block: Block) -> np.ndarray:
-    """Mean subword scores of every text in the block, one row per text."""
+def _means(table: np.ndarray, block: Block) -> np.ndarray:
+    """Mean of the ``table`` rows of all subwords of every text in the block, one row per text."""
     three, four = _subwords(block.data)
-    out = np.empty((len(block.starts), len(model.languages)))
+    out = np.empty((len(block.starts), table.shape[1]))
     counts = np.maximum(block.ends - block.starts, 1) * 2
-    for i in range(len(model.languages)):
-        column = np.ascontiguousarray(model.table[:, i])
+    for i in range(table.shape[1]):
+        column = np.ascontiguousarray(table[:, i])
         sums = np.zeros(len(three) + 1)
         np.cumsum(column[three] + column[four], dtype=np.float64, out=sums[1:])
-        out[:, i] = (sums[block.ends - 1] - sums[block.starts - 1]) / counts + model.bias[i]
+        out[:, i] = (sums[block.ends - 1] - sums[block.starts - 1]) / counts
     return out
 
 
+def _scores(model: LanguageModel, block: Block) -> np.ndarray:
+    return _means(model.table, block) + model.bias
+
+
+def _is_typical(model: LanguageModel, block: Block, best: np.ndarray) -> np.ndarray:
+    """True for texts whose subwords are common enough in the language they were given."""
+    if model.usual is None:
+        return np.ones(len(best), bool)
+    three, four = _subwords(block.data)
+    own = np.repeat(best, np.diff(np.append(block.starts - 1, len(three))))
+    sums = np.concatenate([[0.0], np.cumsum(model.usual[three, own] + model.usual[four, own], dtype=np.float64)])
+    length = block.ends - block.starts
+    mean = (sums[block.ends - 1] - sums[block.starts - 1]) / (2 * np.maximum(length, 1))
+    return mean >= np.array(model.rarest)[np.searchsorted(LENGTHS, length, "right") - 1]
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     e = np.exp(scores - scores.max(axis=1, keepdims=True))
     return e / e.sum(axis=1, keepdims=True)
@@ -104,9 +133,37 @@ def train(texts: list[str], labels: list[str], epochs: int = 12, rate: float = 2
             weights -= step / 4 * (mean.T @ slope)
             bias -= step / 40 * slope.sum(axis=0)
             np.subtract.at(embeddings, ids, step * back[own])
+    counts = np.zeros((len(languages), BUCKETS))
+    for i in used:
+        for subwords in _subwords(data[i]):
+            counts[y[i]] += np.bincount(subwords, minlength=BUCKETS)
+    usual = np.log((counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)).T.astype(np.float32)
     model = LanguageModel(languages, embeddings @ weights, bias.astype(np.float64))
     held = [i for i in range(len(texts)) if i not in set(used.tolist())]
-    return _calibrated(model, [texts[i] for i in held], y[held]) if held else model
+    if not held:
+        return model
+    model.usual, model.rarest = usual, _rarest(usual, [texts[i] for i in held], y[held])
+    return _calibrated(model, [texts[i] for i in held], y[held])
+
+
+def _rarest(usual: np.ndarray, texts: list[str], y: np.ndarray) -> tuple[float, ...]:
+    """For every length the bound that best tells texts of a learnt language from others."""
+    found = []
+    for length in LENGTHS:
+        cut = [t[: length or 12] for t in texts]
+        means = np.concatenate([_means(usual, b) for b in blocks(pa.array(cut))])
+        own = means[np.arange(len(y)), y]
+        means[np.arange(len(y)), y] = -np.inf
+        other = means.max(axis=1)
+        # Bounds lie halfway between two neighbouring values, or below all with one language only.
+        values = np.sort(np.concatenate([own, other[np.isfinite(other)]]))
+        options = np.concatenate([[values[0] - 1], (values[1:] + values[:-1]) / 2])
+        kept = 1 - np.searchsorted(np.sort(own), options) / len(own)
+        dropped = np.searchsorted(np.sort(other), options) / len(other) if np.isfinite(other).any() else 0
+        worth = KEEP * kept + dropped
+        best = np.flatnonzero(worth >= worth.max() - 1e-12)
+        found.append(float(options[best[0]]))
+    return tuple(found)
 
 
 def _calibrated(model: LanguageModel, texts: list[str], y: np.ndarray) -> LanguageModel:
@@ -146,13 +203,15 @@ def _predict(docs: DataFrame, model: LanguageModel, carried: list[str]) -> DataF
         for batch in batches:
             best = np.zeros(batch.num_rows, np.int64)
             score = np.zeros(batch.num_rows)
+            typical = np.zeros(batch.num_rows, bool)
             for block in blocks(batch.column("_text")):
                 chances = _softmax(_scores(model, block) / model.temperature)
                 best[block.first : block.last] = chances.argmax(axis=1)
                 score[block.first : block.last] = chances.max(axis=1)
+                typical[block.first : block.last] = _is_typical(model, block, best[block.first : block.last])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_row"), batch.column("_letters"), names.take(pa.array(best)), pa.array(score)],
-                names=["_row", "_letters", "_best", "_score"],
+                [batch.column("_row"), batch.column("_letters"), names.take(pa.array(best)), pa.array(score), pa.array(typical)],
+                names=["_row", "_letters", "_best", "_score", "_typical"],
             )
 
     rows = docs.select(
@@ -160,13 +219,13 @@ def _predict(docs: DataFrame, model: LanguageModel, carried: list[str]) -> DataF
         F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters"),
         F.col("text").alias("_text"),
     )
-    schema = rows.drop("_text").schema.add("_best", "string").add("_score", "double")
+    schema = rows.drop("_text").schema.add("_best", "string").add("_score", "double").add("_typical", "boolean")
     score = F.when(F.col("_letters"), F.col("_score")).otherwise(0.0)
     return rows.mapInArrow(predict, schema).select(
         "_row",
         F.when(F.col("_letters"), F.col("_best")).otherwise(UNKNOWN).alias("_best"),
         score.alias("_score"),
-        (~F.col("_letters") | (score < model.threshold)).alias("_rejected"),
+        (~F.col("_letters") | (score < model.threshold) | ~F.col("_typical")).alias("_rejected"),
     )
 
 
