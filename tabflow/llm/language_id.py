@@ -40,7 +40,7 @@ UNKNOWN = "und"
 #: Bytes from which on a text is judged by the calibration for texts of that length.
 LENGTHS = (0, 40, 120, 500)
 #: Losing a document of a learnt language is this many times as bad as keeping one of another.
-KEEP = 20
+KEEP = 100
 
 
 @dataclass
