@@ -37,8 +37,10 @@ BUCKETS = 65_536
 # Word counts share their buckets in fours, as rare n-grams alone say little.
 COUNT_BUCKETS = BUCKETS // 4
 # Counters of documents, shared by n-grams.
-DOCUMENT_COUNTERS = 1 << 20
+DOCUMENT_COUNTERS = 1 << 22
 MAX_TRUSTED = 20_000
+# What separates words, and the characters of markup and formulas.
+BLANKS, SYMBOLS = " \t\n\x0b\x0c\r", "#*$%&|<>"
 MIN_SCORE = -0.12
 PRIOR = 50.0
 AVOIDED_DEVIATIONS, AVOIDED_WEIGHT = 4.0, 12.0
@@ -206,8 +208,8 @@ def rate_documents(docs: DataFrame, ratios: list[float], min_score: float = MIN_
     counted = docs.select(
         "doc_id",
         _word_hashes(F.col("text")).alias("h"),
-        F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
-        F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
+        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         lines.alias("lines"),
     ).select(
         "doc_id",
