@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Model, PipelineModel
@@ -17,19 +18,23 @@ from tabflow.runtime import new_output_path
 COEFFICIENT_SCHEMA = StructType(
     [StructField("feature", StringType()), StructField("coefficient", DoubleType())]
 )
-# Tasks per pass of a tree learner; raise it with the size of the training data.
-TREE_PARTITIONS = 64
 IMPORTANCE_SCHEMA = StructType(
     [StructField("feature", StringType()), StructField("importance", DoubleType())]
 )
 
 
-def spread(df: DataFrame, partitions: int = TREE_PARTITIONS) -> DataFrame:
-    """Training rows over a fixed number of partitions, placed and ordered by their values.
+def tree_partitions(rows: int) -> int:
+    """Tasks per pass of a tree learner: their number and their size both grow with the root of ``rows``."""
+    return math.isqrt(rows) // 25 + 1
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Training rows over partitions that follow from the rows alone, placed and ordered by their values.
 
     Tree learners draw their bootstrap samples per partition and row position.
     With both fixed by the data, a seed gives the same trees on any cluster.
     """
+    partitions = partitions or tree_partitions(df.count())
     place = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     return df.repartition(partitions, place).sortWithinPartitions(place)
 

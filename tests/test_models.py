@@ -112,3 +112,8 @@ def test_forest_input_does_not_depend_on_partitions(spark):
     rows = spark.range(500).selectExpr("id", "id % 7 as label")
     placed = lambda df: [r.id for r in models.spread(df, 4).collect()]
     assert placed(rows.repartition(3)) == placed(rows.repartition(11))
+
+
+def test_forest_tasks_grow_with_the_rows():
+    sizes = [models.tree_partitions(n) for n in (0, 10_000, 1_000_000, 10**9, 10**12)]
+    assert sizes == [1, 5, 41, 1265, 40001]
