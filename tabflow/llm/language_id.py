@@ -204,7 +204,8 @@ def _predict(docs: DataFrame, model: LanguageModel, carried: list[str]) -> DataF
             best = np.zeros(batch.num_rows, np.int64)
             score = np.zeros(batch.num_rows)
             typical = np.zeros(batch.num_rows, bool)
-            for block in blocks(batch.column("_text")):
+            texts = batch.column("_row").field("text") if "text" in carried else batch.column("_text")
+            for block in blocks(texts):
                 chances = _softmax(_scores(model, block) / model.temperature)
                 best[block.first : block.last] = chances.argmax(axis=1)
                 score[block.first : block.last] = chances.max(axis=1)
@@ -217,7 +218,8 @@ def _predict(docs: DataFrame, model: LanguageModel, carried: list[str]) -> DataF
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in carried]).alias("_row"),
         F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters"),
-        F.col("text").alias("_text"),
+        # Carried texts are not sent twice.
+        *([] if "text" in carried else [F.col("text").alias("_text")]),
     )
     schema = rows.drop("_text").schema.add("_best", "string").add("_score", "double").add("_typical", "boolean")
     score = F.when(F.col("_letters"), F.col("_score")).otherwise(0.0)
