@@ -8,10 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.plans import (
-    archives, campaign, exports, groupings, landed_contacts, listing_checks, listings, mailing, passengers, splits,
+    archives, campaign, contact_structure, exports, groupings, landed_contacts, listing_checks, listing_titles,
+    listing_updates, listings, mailing, parties, passengers, splits,
 )
 
-_MODULES = [campaign, mailing, landed_contacts, listings, listing_checks, passengers, groupings, exports, archives, splits]
+_MODULES = [
+    campaign, contact_structure, mailing, landed_contacts, listings, listing_checks, listing_titles, listing_updates,
+    passengers, parties, groupings, exports, archives, splits,
+]
 _HELPERS = {"contacts", "raw_listings", "raw_passengers", "export_lines", "assembled_features"}
 
 

@@ -9,6 +9,7 @@ from tabflow.plans import campaign as c
 from tabflow.plans import exports as e
 from tabflow.plans import groupings as g
 from tabflow.plans import listing_checks as k
+from tabflow.plans import listing_titles as t
 from tabflow.plans import listings as l
 from tabflow.plans import passengers as p
 from tabflow.plans import splits as s
@@ -78,6 +79,7 @@ MORE = [
     (k.listing_review_rate_check, k.LISTING_REVIEW_RATE_CHECK_SQL),
     (g.passenger_survival_breakdown, g.PASSENGER_SURVIVAL_BREAKDOWN_SQL),
     (g.category_spelling_map, g.CATEGORY_SPELLING_MAP_SQL),
+    (t.listing_title_price_words, t.LISTING_TITLE_PRICE_WORDS_SQL),
 ]
 
 
