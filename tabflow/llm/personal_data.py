@@ -7,6 +7,11 @@ overlaps a span of a known format. A threshold per kind, set so that nine in ten
 accepted candidates are right, then selects what else to redact, such as a phone
 number written without its country code.
 
+A known phone number starts with a plus sign, which the trees must not learn, or they
+would never find another. So they see known phone numbers without sign and country
+code. Other numbers that stand free in a form usual among known phone numbers may be
+phone numbers as well; they count neither for nor against that form.
+
 The features are small integers, so all candidates fit into one table of counts
 per combination. Only that table reaches the driver, where the trees are fitted;
 they are applied as plain column expressions.
@@ -38,7 +43,10 @@ NUMBER_LIKE = r"(?<![0-9])\(?[0-9](?:[\x20().-]{0,3}[0-9]){6,}+"
 CUES = r"(?i)(?:mail|phone|tel|call|fax|mobile|contact|card|visa|address|\bip\b)[^0-9@]{0,12}$"
 
 #: Each feature's largest value; the counts table has at most the product of (value + 1) rows.
-FEATURES = {"kind": 3, "digits": 20, "groups": 6, "dots": 4, "before": 3, "after": 3, "cue": 1}
+FEATURES = {"kind": 3, "digits": 20, "groups": 6, "last_group": 5, "dots": 4, "before": 3, "after": 3, "cue": 1}
+#: What makes up a phone number's form, and the share of known phone numbers from which a form is usual.
+FORM, USUAL_FORM = ("kind", "digits", "groups", "last_group", "dots"), 0.02
+COUNTRY_CODE = r"^[0-9]{1,3}[\x20().-]+"
 TREES, RATE, PRECISION = 20, 0.3, 0.9
 
 
@@ -78,23 +86,31 @@ def _candidates(text: Column) -> Column:
             F.when(char.rlike(r"^\p{L}"), 1).when(char.rlike("^[0-9]"), 2).when(char.rlike(r"^[^\x20\x09-\x0D]"), 3).otherwise(0)
         )
 
+    def without_country(s: Column) -> Column:
+        signed = (s["start"] > 0) & (F.substring(text, s["start"], F.lit(1)) == "+")
+        body = F.when(signed, F.regexp_replace(s["text"], COUNTRY_CODE, "")).otherwise(s["text"])
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), body.alias("text"))
+
     def describe(s: Column) -> Column:
         digits = F.length(F.regexp_replace(s["text"], "[^0-9]", ""))
         dots = F.length(F.regexp_replace(s["text"], r"[^.]", ""))
         groups = F.regexp_count(s["text"], F.lit("[0-9]+"))
+        last = F.length(F.regexp_replace(F.substring(s["text"], -5, 5), "^.*[^0-9]", ""))
         kind = F.when(s["text"].contains("@"), 0).when((dots == 3) & (groups == 4), 1).when(digits >= 13, 2).otherwise(3)
+        before = char_class(s["start"])
         cue = F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24))).rlike(CUES)
         # For mail the digits say nothing; they would only spread the counts.
         values = {
             "kind": kind, "digits": F.when(kind == 0, 0).otherwise(digits), "groups": F.when(kind == 0, 0).otherwise(groups),
-            "dots": dots, "before": char_class(s["start"]), "after": char_class(s["end"] + 1), "cue": cue.cast("int"),
+            "last_group": F.when(kind == 3, last).otherwise(0), "dots": dots,
+            "before": F.when((kind == 3) & (before == 3), 0).otherwise(before), "after": char_class(s["end"] + 1), "cue": cue.cast("int"),
         }
         return F.struct(
             s["start"].alias("start"), s["end"].alias("end"),
             *[F.least(values[f], F.lit(most)).alias(f) for f, most in FEATURES.items()],
         )
 
-    return F.transform(proposed, describe)
+    return F.transform(F.transform(proposed, without_country), describe)
 
 
 def _with_candidates(docs: DataFrame) -> DataFrame:
@@ -165,6 +181,20 @@ class BoostedTrees:
         return total
 
 
+def _without_doubtful(rows: list[tuple[tuple[int, ...], int, int]]) -> list[tuple[tuple[int, ...], int, int]]:
+    """``rows`` of (features, known, all) without the unknown numbers that look like known phone numbers."""
+    names = list(FEATURES)
+    form = lambda features: tuple(features[names.index(f)] for f in FORM)
+    known: dict[tuple[int, ...], int] = {}
+    for features, good, _ in rows:
+        # A run of digits without any grouping can be anything.
+        if features[names.index("kind")] == KINDS.index("phone") and features[names.index("groups")] > 1:
+            known[form(features)] = known.get(form(features), 0) + good
+    least = max(1, USUAL_FORM * sum(known.values()))
+    free = lambda features: features[names.index("before")] == 0 and features[names.index("after")] in (0, 3)
+    return [(f, good, good if free(f) and known.get(form(f), 0) >= least else n) for f, good, n in rows]
+
+
 def learn_formats(docs: DataFrame, precision: float = PRECISION) -> tuple[BoostedTrees, dict[int, float]]:
     """Trees over all candidates of ``docs``, and the least score accepted per kind."""
     found = _with_candidates(docs.select("text")).select(
@@ -178,7 +208,7 @@ def learn_formats(docs: DataFrame, precision: float = PRECISION) -> tuple[Booste
         .agg(F.sum("x.good").alias("good"), F.count(F.lit(1)).alias("n"))
         .collect()
     )
-    rows = sorted((tuple(r[f] for f in FEATURES), r.good, r.n) for r in counts)
+    rows = _without_doubtful(sorted((tuple(r[f] for f in FEATURES), r.good, r.n) for r in counts))
     model = BoostedTrees(rows)
     least: dict[int, float] = {}
     for kind in range(len(KINDS)):
