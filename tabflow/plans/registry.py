@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.plans import (
     archives, campaign, contact_structure, exports, groupings, landed_contacts, listing_checks, listing_titles,
-    listing_updates, listings, mailing, parties, passengers, splits,
+    listing_updates, listings, mailing, model_intervals, parties, passengers, splits,
 )
 
 _MODULES = [
     campaign, contact_structure, mailing, landed_contacts, listings, listing_checks, listing_titles, listing_updates,
-    passengers, parties, groupings, exports, archives, splits,
+    passengers, parties, model_intervals, groupings, exports, archives, splits,
 ]
 _HELPERS = {"contacts", "raw_listings", "raw_passengers", "export_lines", "assembled_features"}
 
