@@ -25,31 +25,31 @@ from tabflow.sources.tables import read_table
 #: Phrases that are counted at every place, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: License families: label, expression for the name, keyword, versions ("" where there is one).
+#: License families: label, expression for the name, keywords of which every such name holds one, versions ("" where there is one).
 FAMILIES = [
-    ("agpl", r"(?:gnu )?(?:affero general public licen[sc]e|agpl)", "a", ("1", "3")),
-    ("lgpl", r"(?:gnu )?(?:(?:lesser|library) general public licen[sc]e|lgpl)", "l", ("2", "2.1", "3")),
-    ("gpl", r"(?:gnu )?(?:general public licen[sc]e|gpl)", "g", ("1", "2", "3")),
-    ("gfdl", r"(?:gnu )?(?:free documentation licen[sc]e|gfdl)", "f", ("1.1", "1.2", "1.3")),
+    ("agpl", r"(?:gnu )?(?:affero general public licen[sc]e|agpl)", "affero|agpl", ("1", "3")),
+    ("lgpl", r"(?:gnu )?(?:(?:lesser|library) general public licen[sc]e|lgpl)", "lesser general|library general|lgpl", ("2", "2.1", "3")),
+    ("gpl", r"(?:gnu )?(?:general public licen[sc]e|gpl)", "general public|gpl", ("1", "2", "3")),
+    ("gfdl", r"(?:gnu )?(?:free documentation licen[sc]e|gfdl)", "free documentation|gfdl", ("1.1", "1.2", "1.3")),
     ("apache", r"(?:apache(?: software)? licen[sc]e|apache)", "apache", ("1.0", "1.1", "2.0")),
-    ("mpl", r"(?:mozilla public licen[sc]e|mpl)", "m", ("1.0", "1.1", "2.0")),
-    ("epl", r"(?:eclipse public licen[sc]e|epl)", "e", ("1.0", "2.0")),
-    ("eupl", r"(?:european union public licen[sc]e|eupl)", "e", ("1.0", "1.1", "1.2")),
-    ("cddl", r"(?:common development and distribution licen[sc]e|cddl)", "c", ("1.0", "1.1")),
-    ("osl", r"(?:open software licen[sc]e|osl)", "o", ("1.0", "2.0", "2.1", "3.0")),
-    ("afl", r"(?:academic free licen[sc]e|afl)", "a", ("1.1", "1.2", "2.0", "2.1", "3.0")),
+    ("mpl", r"(?:mozilla public licen[sc]e|mpl)", "mozilla public|mpl", ("1.0", "1.1", "2.0")),
+    ("epl", r"(?:eclipse public licen[sc]e|epl)", "eclipse public|epl", ("1.0", "2.0")),
+    ("eupl", r"(?:european union public licen[sc]e|eupl)", "european union public|eupl", ("1.0", "1.1", "1.2")),
+    ("cddl", r"(?:common development and distribution licen[sc]e|cddl)", "common development|cddl", ("1.0", "1.1")),
+    ("osl", r"(?:open software licen[sc]e|osl)", "open software|osl", ("1.0", "2.0", "2.1", "3.0")),
+    ("afl", r"(?:academic free licen[sc]e|afl)", "academic free|afl", ("1.1", "1.2", "2.0", "2.1", "3.0")),
     ("artistic", r"artistic licen[sc]e", "artistic", ("1.0", "2.0")),
-    ("boost", r"(?:boost software licen[sc]e|bsl)", "b", ("1.0",)),
-    ("zpl", r"(?:zope public licen[sc]e|zpl)", "z", ("1.1", "2.0", "2.1")),
-    ("lppl", r"(?:latex project public licen[sc]e|lppl)", "l", ("1.0", "1.1", "1.2", "1.3")),
+    ("boost", r"(?:boost software licen[sc]e|bsl)", "boost software|bsl", ("1.0",)),
+    ("zpl", r"(?:zope public licen[sc]e|zpl)", "zope public|zpl", ("1.1", "2.0", "2.1")),
+    ("lppl", r"(?:latex project public licen[sc]e|lppl)", "latex project|lppl", ("1.0", "1.1", "1.2", "1.3")),
     ("php", r"php licen[sc]e", "php", ("3.0", "3.01")),
     ("cecill", r"cecill(?: licen[sc]e)?", "cecill", ("1.0", "1.1", "2.0", "2.1")),
-    ("ofl", r"(?:sil )?(?:open font licen[sc]e|ofl)", "o", ("1.0", "1.1")),
-    ("odbl", r"(?:open database licen[sc]e|odbl)", "o", ("1.0",)),
-    ("cpl", r"(?:common public licen[sc]e|cpl)", "c", ("1.0",)),
+    ("ofl", r"(?:sil )?(?:open font licen[sc]e|ofl)", "open font|ofl", ("1.0", "1.1")),
+    ("odbl", r"(?:open database licen[sc]e|odbl)", "open database|odbl", ("1.0",)),
+    ("cpl", r"(?:common public licen[sc]e|cpl)", "common public|cpl", ("1.0",)),
     ("ms-pl", r"microsoft public licen[sc]e", "microsoft", ("",)),
     ("ms-rl", r"microsoft reciprocal licen[sc]e", "microsoft", ("",)),
-    ("mit", r"(?:mit|expat|x11) licen[sc]e", "t", ("",)),
+    ("mit", r"(?:mit|expat|x11) licen[sc]e", "mit licen|expat licen|x11 licen", ("",)),
     ("isc", r"isc licen[sc]e", "isc", ("",)),
     ("zlib", r"zlib(?: libpng)? licen[sc]e", "zlib", ("",)),
     ("wtfpl", r"wtfpl", "wtfpl", ("",)),
@@ -76,7 +76,7 @@ SENTENCES = [
     ("zlib", r"this software is provided as is without any express or implied warranty in no event", "express or implied"),
     ("unlicense", r"this is free and unencumbered software released into the public domain", "unencumbered"),
     ("public-domain", r"(?:released|placed|dedicated) (?:in|into|to) the public domain", "public domain"),
-    ("cc0", r"(?:cc0|cc zero|creative commons zero)(?: 1 0)?(?: universal)?", "c"),
+    ("cc0", r"(?:cc0|cc zero|creative commons zero)(?: 1 0)?(?: universal)?", "cc0|cc zero|creative commons zero"),
     ("all-rights-reserved", r"all rights reserved", "rights reserved"),
     ("proprietary", r"(?:proprietary and confidential|confidential and proprietary)", "proprietary"),
 ]
@@ -92,7 +92,7 @@ GATE = [
 class Rule:
     priority: int
     label: str
-    keyword: str
+    keywords: tuple[str, ...]
     expression: re.Pattern
 
 
@@ -105,7 +105,7 @@ def signature_rules() -> list[Rule]:
     rules = []
 
     def add(priority: int, label: str, keyword: str, expression: str) -> None:
-        rules.append(Rule(priority, label, keyword, re.compile(rf"(?<![^ ]){expression}(?![^ ])")))
+        rules.append(Rule(priority, label, tuple(keyword.split("|")), re.compile(rf"(?<![^ ]){expression}(?![^ ])")))
 
     for label, name, keyword, versions in FAMILIES:
         for version in versions:
@@ -115,6 +115,9 @@ def signature_rules() -> list[Rule]:
             if version:
                 add(90, full, keyword, rf"(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?{name} (?:version |v ?){spoken}")
                 add(80, full, keyword, rf"{name} (?:version |v ?)?{spoken}(?: or (?:any )?later(?: version)?)?")
+                if label in ("gpl", "lgpl", "agpl"):
+                    # The notice that these licenses ask for names the version after their publisher.
+                    add(95, full, keyword, rf"{name} as published by the free software foundation (?:either )?version {spoken}")
             add(85, full, "spdx", rf"spdx license identifier {label.replace('-', ' ')}" + (rf" {spoken}(?: only| or later)?" if version else ""))
         add(50, label, keyword, rf"(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?{name}")
         if "licen" in name:
@@ -122,8 +125,8 @@ def signature_rules() -> list[Rule]:
     for label, spoken in CREATIVE.items():
         short = label.replace("-", " ")
         for version in CREATIVE_VERSIONS:
-            add(80, f"{label}-{version}", "c", rf"(?:{short}|creative commons {spoken}) {version.replace('.', ' ')}")
-        add(45 + len(label), label, "c", rf"(?:{short}|creative commons {spoken})")
+            add(80, f"{label}-{version}", f"{short}|creative commons", rf"(?:{short}|creative commons {spoken}) {version.replace('.', ' ')}")
+        add(45 + len(label), label, f"{short}|creative commons", rf"(?:{short}|creative commons {spoken})")
     for label, expression, keyword in SENTENCES:
         add(70, label, keyword, expression)
     return sorted(rules, key=lambda r: -r.priority)
@@ -134,7 +137,7 @@ def detect(text: str, rules: list[Rule]) -> list[tuple[int, int, Rule]]:
     found = [
         (m.start(), m.end(), rule)
         for rule in rules
-        if rule.keyword in text
+        if any(word in text for word in rule.keywords)
         for m in rule.expression.finditer(text)
     ]
     found.sort(key=lambda d: (-d[2].priority, d[0] - d[1], d[0]))

@@ -87,3 +87,25 @@ def test_known_license_phrases(spark):
         labels = sorted({label for _, label in at})
         assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == (len(words), len(at), first, last, ",".join(labels))
         assert set(labels) <= set(r.labels.split(",")) and 0 <= r.score <= 1
+
+
+def test_standard_notices_name_their_version(spark):
+    notice = (
+        "you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by "
+        "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    cases = {
+        notice.format("", "3"): "gpl-3", notice.format("", "2"): "gpl-2", notice.format("Lesser", "2.1"): "lgpl-2.1", notice.format("Affero", "3"): "agpl-3",
+        "Licensed under the Apache License, Version 2.0 (the License)": "apache-2.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0",
+        "Distributed under the Boost Software License, Version 1.0.": "boost-1.0",
+        "This work is licensed under CC BY-SA 4.0": "cc-by-sa-4.0",
+    }
+    for r in licenses.scan_licenses(frame(spark, list(cases))).collect():
+        assert list(cases.values())[r.doc_id] in r.labels.split(","), (list(cases)[r.doc_id], r.labels)
+
+
+def test_keywords_tell_texts_apart():
+    ordinary = "a text about the common things that people do when they write to each other in the open"
+    rules = licenses.signature_rules()
+    assert not [rule.label for rule in rules if any(word in ordinary for word in rule.keywords)]
