@@ -1,22 +1,16 @@
 """Language-model scores of texts from a hierarchical Pitman-Yor model.
 
-Every context of two words is a restaurant in a Chinese restaurant process: the
-words seen after it are customers, and every table sends one customer to the
-restaurant of the context without its oldest word. A word with n customers in a
-restaurant takes n ** discount tables, as their expected number grows that way. So
-no restaurant has to be gathered in one place: Spark counts the word triples, and
-one aggregation per level passes the tables on.
-
-What the restaurant of single words leaves for new tables goes to a model of symbols,
-which predicts a word symbol by symbol from the three symbols before, so it also
-knows how unseen words are built. It is seated the same way, but by Gibbs sampling,
-which reseats the customers of one dish at a time; its predictive probabilities are
+Every word is a restaurant in a Chinese restaurant process: the words seen after it
+are customers, and every table sends one customer to a restaurant that all words
+share (see ``word_contexts``). Its dishes are the ``frequent_words`` most frequent
+words, the end of a text, and one dish for all other words.
+
+A word of that last dish is spelt by a model of symbols, which predicts it symbol by
+symbol from the three symbols before, so it also knows how unseen words are built.
+Both parts are seated by Gibbs sampling, and their predictive probabilities are
 averaged over several seatings. There are 64 symbols (letters, digits, and classes of
-other bytes that share their class's probability evenly), so this part has at most
-64^4 entries however large the corpus is.
-
-A word's symbols depend on the word and the one before it only, so all occurrences
-of a triple score the same. Each is scored once, as a logarithm, and joined to the texts.
+other bytes that share their class's probability evenly), so the part that spells has
+at most 64^4 entries however large the corpus is; the pairs of words grow with it.
 
 Next to it stands a unigram score with add-one smoothing over whole words. The
 counts of the most frequent words are sent to the scoring tasks, up to a fixed
@@ -32,10 +26,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.llm.textblocks import GAP, SPACE, Block, blocks, shingles, word_hashes, words
+from tabflow.llm.textblocks import GAP, SPACE, Block, blocks, word_hashes, words
+from tabflow.llm.word_contexts import context_scores, text_print
 from tabflow.runtime import write_table
 from tabflow.sources.tables import read_table
 
@@ -44,8 +39,6 @@ END = 1
 FREQUENT_WORDS = 1 << 18
 BURN_IN, SEATINGS = 4, 6
 STRENGTH = 1.0
-#: Stand for the words before a text and after it.
-TEXT_START, TEXT_END = 1, 2
 
 
 def _classes() -> np.ndarray:
@@ -239,83 +232,6 @@ def _frequent(word_counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray
     return keys[order], n[order]
 
 
-def _triples(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of all texts with two start marks before and an end mark after each, where the tokens are, and their keys.
-
-    A token's key is the hash of its triple: the two words before it and itself.
-    """
-    starts, ends, first = words(block)
-    texts = np.arange(len(block.starts))
-    stream = np.full(len(starts) + 3 * len(texts), TEXT_START, np.uint64)
-    stream[np.arange(len(starts)) + 3 * np.repeat(texts, np.diff(first)) + 2] = word_hashes(block, starts, ends)
-    stream[first[1:] + 3 * texts + 2] = TEXT_END
-    at = np.flatnonzero(stream != TEXT_START)
-    return stream, at, shingles(stream, 3)[at - 2].view(np.int64)
-
-
-def _log_add(share: Column, log: Column) -> Column:
-    """log10(share + 10 ** log), also where 10 ** log is too small for a double."""
-    own = F.log10(F.when(share > 0, share))
-    return F.coalesce(F.greatest(own, log) + F.log10(1 + F.pow(F.lit(10.0), -F.abs(own - log))), log)
-
-
-def _seated(grams: DataFrame) -> tuple[DataFrame, float]:
-    """``grams`` with the ``tables`` their ``n`` customers take, and the discount."""
-    found = grams.agg(F.count(F.when(F.col("n") == 1, 1)).alias("once"), F.count(F.when((F.col("n") > 1) & (F.col("n") <= 2), 1)).alias("twice")).first()
-    discount = min(0.9, max(0.1, found.once / max(1, found.once + 2 * found.twice)))
-    return grams.withColumn("tables", F.pow("n", F.lit(discount))), discount
-
-
-def _predicted(grams: DataFrame, context: list[str], discount: float) -> DataFrame:
-    """``grams`` with ``log``, until now the shorter context's prediction, for the whole ``context``."""
-    rooms = grams.groupBy(*context).agg(F.sum("n").alias("seated"), F.sum("tables").alias("all_tables"))
-    own = (F.col("n") - discount * F.col("tables")) / (STRENGTH + F.col("seated"))
-    rest = (STRENGTH + discount * F.col("all_tables")) / (STRENGTH + F.col("seated"))
-    return grams.join(rooms, context).withColumn("log", _log_add(own, F.log10(rest) + F.col("log"))).drop("seated", "all_tables")
-
-
-def triple_scores(docs: DataFrame, symbols) -> DataFrame:
-    """``key, log``: log10 probability of the last word of every triple in ``docs`` after the other two.
-
-    Triples of held-out texts are listed too, without customers. ``symbols`` is the
-    broadcast table of symbol probabilities.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            used = ~batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-            for block in blocks(batch.column("text")):
-                codes, shares, before = _events(block)
-                sums = np.concatenate([[0.0], np.cumsum(symbols.value[codes] + shares, dtype=np.float64)])
-                starts, ends, first = words(block)
-                stream, at, keys = _triples(block)
-                # A word's symbols and the space after it; the end symbol stands for the last token.
-                last, is_end = before[block.ends + 1], stream[at] == TEXT_END
-                spelt = np.empty(len(at))
-                spelt[~is_end] = sums[before[ends] + 1] - sums[before[starts]]
-                spelt[is_end] = sums[last + 1] - sums[last]
-                customers = np.repeat(used[block.first : block.last], np.diff(first) + 1)
-                keys, one, which = np.unique(keys, return_index=True, return_inverse=True)
-                n = np.bincount(which, customers, len(keys))
-                u, v, w = (stream[at[one] - back].view(np.int64) for back in (2, 1, 0))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, u, v, w, spelt[one], n)], names=["key", "u", "v", "w", "spelt", "n"])
-
-    found = docs.select("text", "held_out").mapInArrow(count, "key long, u long, v long, w long, spelt double, n double")
-    triples = write_table(
-        found.groupBy("key", "u", "v", "w").agg(F.max("spelt").alias("spelt"), F.sum("n").alias("n")), "language-model-triples"
-    )
-    triples, discount = _seated(triples)
-    pairs = write_table(triples.groupBy("v", "w").agg(F.max("spelt").alias("spelt"), F.sum("tables").alias("n")), "language-model-pairs")
-    pairs, pair_discount = _seated(pairs)
-    single, word_discount = _seated(write_table(pairs.groupBy("w").agg(F.sum("tables").alias("n")), "language-model-words"))
-    total = single.agg(F.coalesce(F.sum("n"), F.lit(0.0)).alias("n"), F.coalesce(F.sum("tables"), F.lit(0.0)).alias("tables")).first()
-    own = (F.col("n") - word_discount * F.col("tables")) / (STRENGTH + total.n)
-    new = float(np.log10((STRENGTH + word_discount * total.tables) / (STRENGTH + total.n)))
-    pairs = pairs.join(single.select("w", own.alias("own")), "w").withColumn("log", _log_add(F.col("own"), F.col("spelt") + new))
-    pairs = _predicted(pairs, ["v"], pair_discount).select("v", "w", "log")
-    return _predicted(triples.join(pairs, ["v", "w"]), ["u", "v"], discount).select("key", "log")
-
-
 def score_texts(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Scores of ``docs`` (``doc_id, text, held_out``), learnt from those not held out."""
     spark = docs.sparkSession
@@ -328,7 +244,8 @@ def score_texts(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFr
     unit = float(np.log10(train_tokens + distinct + 1))
     symbols = counts.filter("not is_word").select("key", "n").toArrow()
     table = spark.sparkContext.broadcast(fit(symbols["key"].to_numpy().astype(np.int64), symbols["n"].to_numpy()))
-    frequent = spark.sparkContext.broadcast(_frequent(word_counts, frequent_words))
+    chosen = _frequent(word_counts, frequent_words)
+    frequent = spark.sparkContext.broadcast(chosen)
     end_score = float(np.log10(texts + 1)) - unit
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -338,6 +255,8 @@ def score_texts(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFr
         for batch in batches:
             columns = [[], [], [], [], []]
             for block in blocks(batch.column("text")):
+                codes, shares, before = _events(block)
+                sums = np.concatenate([[0.0], np.cumsum(table.value[codes] + shares, dtype=np.float64)])
                 starts, ends, first = words(block)
                 hashes = word_hashes(block, starts, ends).view(np.int64)
                 at = np.searchsorted(keys, hashes)
@@ -346,19 +265,20 @@ def score_texts(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFr
                 seen = np.concatenate([[0], np.cumsum(known)])
                 unseen = first - seen[first]
                 rare = pa.ListArray.from_arrays(pa.array(unseen - unseen[0], pa.int32()), pa.array(hashes[~known]))
-                tokens = first + np.arange(len(first))
-                triples = pa.ListArray.from_arrays(pa.array(tokens, pa.int32()), pa.array(_triples(block)[2]))
-                for column, values in zip(columns, (np.diff(first), np.diff(seen[first]), np.diff(base[first]), rare, triples)):
+                # A word's symbols and the space after it.
+                spelt = np.where(known, 0.0, sums[before[ends] + 1] - sums[before[starts]])
+                spelt = np.concatenate([[0.0], np.cumsum(spelt)])
+                for column, values in zip(columns, (np.diff(first), np.diff(seen[first]), np.diff(base[first]), np.diff(spelt[first]), rare)):
                     column.append(pa.array(values) if isinstance(values, np.ndarray) else values)
-            types = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), *[pa.concat_arrays([*c, pa.array([], t)]) for c, t in zip(columns, types)]],
-                names=["doc_id", "held_out", "n_words", "frequent", "base", "rare", "triples"],
+                [*(batch.column(c) for c in ("doc_id", "held_out", "print")), *[pa.concat_arrays([*c, pa.array([], t)]) for c, t in zip(columns, types)]],
+                names=["doc_id", "held_out", "print", "n_words", "frequent", "base", "spelt", "rare"],
             )
 
-    schema = "doc_id long, held_out boolean, n_words long, frequent long, base double, rare array<long>, triples array<long>"
+    schema = "doc_id long, held_out boolean, print long, n_words long, frequent long, base double, spelt double, rare array<long>"
     scored = write_table(
-        docs.mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id()), "language-model-scores"
+        docs.withColumn("print", text_print()).mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id()), "language-model-scores"
     )
     rare = (
         scored.select("row", F.explode("rare").alias("key"))
@@ -366,21 +286,17 @@ def score_texts(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFr
         .groupBy("row")
         .agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0) - unit).alias("rare_base"))
     )
-    score = (
-        scored.select("row", F.explode("triples").alias("key"))
-        .join(triple_scores(docs, table), "key")
-        .groupBy("row")
-        .agg(F.sum("log").alias("score"))
-    )
+    score = context_scores(docs, *chosen, found.n, texts).withColumnRenamed("print", "text_print")
+    same_text = (F.coalesce("doc_id", F.lit(0)) == F.col("id")) & (F.col("print") == F.col("text_print"))
     known_end = int(texts > 0)
-    return scored.drop("rare", "triples").join(score, "row").join(rare, "row", "left").select(
+    return scored.drop("rare").join(score, same_text).join(rare, "row", "left").select(
         "doc_id",
         "held_out",
         (F.col("n_words") + 1).alias("n_tokens"),
         (F.col("frequent") + F.coalesce("rare_known", F.lit(0)) + known_end).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + end_score).alias("base_score"),
-        "score",
+        (F.col("spelt") + F.col("log")).alias("score"),
     )
 
 
