@@ -30,8 +30,10 @@ from tabflow.runtime import write_table
 
 START, END, SPELT = 0, 1, 2
 MARKS = 3
-SHARD_TOKENS = 1 << 23
+SHARD_TOKENS = 1 << 22
 DEAL_TOKENS = 1 << 21
+#: Pairs in one row of the written table.
+ROW_PAIRS = 1 << 18
 SWEEPS, AVERAGED = 3, 2
 STRENGTH = 1.0
 
@@ -50,12 +52,17 @@ def text_print() -> Column:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Whole numbers with bytes of equal weight side by side, so that small numbers compress well."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers in as few bytes as the largest needs, bytes of equal weight side by side to compress well."""
+    width = max(1, (int(values.max()).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    data = np.frombuffer(data.as_buffer(), np.uint8)
+    planes = data[1:].reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : len(planes)] = planes.T
+    return values.view("<i8").ravel()
 
 
 def _pairs(block: Block, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +82,7 @@ def _pairs(block: Block, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _dealt(pairs: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard with the places of its pairs, in the order of ``pairs``."""
-    shard = (mix(pairs.view(np.uint64)) % np.uint64(shards)).astype(np.int64)
+    shard = (mix(pairs.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     found, first = np.unique(shard[order], return_index=True)
     yield from zip(found.tolist(), np.split(order, first[1:]))
@@ -96,24 +103,30 @@ def _gathered(batch: pa.RecordBatch, vocabulary: np.ndarray) -> Iterator[tuple[n
 
 def _tables(pairs: np.ndarray, n: np.ndarray, last: Seating, discount: float, sweep: int) -> np.ndarray:
     """Tables that the ``n`` customers of every pair take when they sit down one after the other."""
-    context, word = np.divmod(pairs, len(last.likely))
     tables, seated = np.minimum(n, 1).astype(np.float64), np.minimum(n, 1)
-    fresh = (STRENGTH + discount * np.maximum(last.tables[context] - 1, 0)) * last.likely[word]
     live, step = np.flatnonzero(n > 1), 0
+    context, word = np.divmod(pairs[live], len(last.likely))
+    likely = last.likely[word]
+    others = (STRENGTH + discount * np.maximum(last.tables[context] - 1, 0)) * likely
     while len(live):
         # Single customers up to twenty; then a twentieth more at once, as chances hardly change among so few.
         coming = np.minimum(n[live] - seated[live], np.maximum(1, seated[live] // 20))
-        new = fresh[live] + discount * tables[live] * last.likely[word[live]]
+        new = others + discount * tables[live] * likely
         chance = new / (seated[live] - discount * tables[live] + new)
-        draw = mix(pairs[live].view(np.uint64) + np.uint64((sweep << 48) + (step << 40 & (1 << 48) - 1) + step))
+        draw = mix(pairs[live].view(np.uint64) ^ mix(np.array([sweep << 32 | step], np.uint64)))
         tables[live] += np.floor(coming * chance + (draw >> np.uint64(11)) / 2.0**53)
         seated[live] += coming
-        live, step = live[seated[live] < n[live]], step + 1
+        left = seated[live] < n[live]
+        live, likely, others, step = live[left], likely[left], others[left], step + 1
     return tables
 
 
 def pair_counts(docs: DataFrame, vocabulary, shards: int) -> DataFrame:
-    """``pair, n`` of all training texts (``text, held_out``). ``vocabulary`` is broadcast."""
+    """Counts of all pairs in training texts (``text, held_out``), many to a row.
+
+    ``pairs, n`` are packed, the pairs as differences; ``once, twice`` say how many of them
+    were seen so often. ``vocabulary`` is broadcast.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,20 +136,26 @@ def pair_counts(docs: DataFrame, vocabulary, shards: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["shard", "pairs", "n"])
 
     def add_up(shard: pa.Table) -> pa.Table:
-        pairs = np.concatenate([np.cumsum(_unpacked(x.as_py())) for x in shard["pairs"]])
-        n = np.concatenate([_unpacked(x.as_py()) for x in shard["n"]])
-        order = np.argsort(pairs, kind="stable")
-        pairs, first = np.unique(pairs[order], return_index=True)
-        return pa.table({"pair": pairs, "n": np.add.reduceat(n[order], first)})
+        pairs = np.concatenate([np.cumsum(_unpacked(x)) for x in shard["pairs"]])
+        n = np.concatenate([_unpacked(x) for x in shard["n"]])
+        order = np.argsort(pairs)
+        pairs, n = pairs[order], n[order]
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        pairs, n = pairs[first], np.add.reduceat(n, first)
+        rows = []
+        for at in range(0, len(pairs), ROW_PAIRS):
+            own = n[at : at + ROW_PAIRS]
+            rows.append((_packed(np.diff(pairs[at : at + ROW_PAIRS], prepend=0)), _packed(own), int((own == 1).sum()), int((own == 2).sum())))
+        return pa.table([pa.array(x) for x in zip(*rows)], names=["pairs", "n", "once", "twice"])
 
     dealt = docs.filter("not held_out").select("text").mapInArrow(deal, "shard long, pairs binary, n binary")
-    return dealt.groupBy("shard").applyInArrow(add_up, "pair long, n long")
+    return dealt.groupBy("shard").applyInArrow(add_up, "pairs binary, n binary, once long, twice long")
 
 
 def seat(pairs: DataFrame, size: int) -> tuple[list[Seating], float]:
     """Seatings of all sweeps, the first with one table per pair, and the discount."""
     spark = pairs.sparkSession
-    once, twice = pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    once, twice = pairs.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice"))).first()
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
     seatings = []
     for sweep in range(SWEEPS + 1):
@@ -145,15 +164,17 @@ def seat(pairs: DataFrame, size: int) -> tuple[list[Seating], float]:
         def count(batches: Iterator[pa.RecordBatch], last=last, sweep=sweep) -> Iterator[pa.RecordBatch]:
             rooms, guests = np.zeros(size), np.zeros(size)
             for batch in batches:
-                keys, n = (batch.column(c).to_numpy() for c in ("pair", "n"))
-                tables = _tables(keys, n, last.value, discount, sweep) if sweep else np.ones(len(keys))
-                np.add.at(rooms, keys // size, tables)
-                np.add.at(guests, keys % size, tables)
+                for keys, n in zip(batch.column("pairs"), batch.column("n")):
+                    keys, n = np.cumsum(_unpacked(keys)), _unpacked(n)
+                    tables = _tables(keys, n, last.value, discount, sweep) if sweep else np.ones(len(keys))
+                    context, word = np.divmod(keys, size)
+                    rooms += np.bincount(context, tables, size)
+                    guests += np.bincount(word, tables, size)
             used = np.flatnonzero(rooms + guests)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, rooms[used], guests[used])], names=["word", "rooms", "guests"])
 
         # At most one row per word of the vocabulary.
-        sums = pairs.mapInArrow(count, "word long, rooms double, guests double").groupBy("word").agg(
+        sums = pairs.select("pairs", "n").mapInArrow(count, "word long, rooms double, guests double").groupBy("word").agg(
             F.sum("rooms").alias("rooms"), F.sum("guests").alias("guests")
         ).toArrow()
         rooms, guests = np.zeros(size), np.zeros(size)
@@ -193,7 +214,7 @@ def context_scores(docs: DataFrame, vocabulary: np.ndarray, n: np.ndarray, train
             ids, prints = (batch.column(c).to_numpy() for c in ("id", "print"))
             held_out = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
             for pairs, texts in _gathered(batch, known.value):
-                order = np.argsort(pairs, kind="stable")
+                order = np.argsort(pairs)
                 pairs, texts, rows = pairs[order], texts[order], []
                 for shard, at in _dealt(pairs, shards):
                     own, text = np.unique(texts[at], return_inverse=True)
@@ -202,8 +223,8 @@ def context_scores(docs: DataFrame, vocabulary: np.ndarray, n: np.ndarray, train
 
     def score(shard: pa.Table) -> pa.Table:
         seatings, seated = model.value
-        parts = [np.cumsum(_unpacked(x.as_py())) for x in shard["pairs"]]
-        texts = [_unpacked(x.as_py()) for x in shard["texts"]]
+        parts = [np.cumsum(_unpacked(x)) for x in shard["pairs"]]
+        texts = [_unpacked(x) for x in shard["texts"]]
         ids, prints, held_out = ([x.values.to_numpy(zero_copy_only=False) for x in shard[c]] for c in ("ids", "prints", "held_out"))
         pairs, which = np.unique(np.concatenate(parts), return_inverse=True)
         customers = np.concatenate([~own[text] for own, text in zip(held_out, texts)])
