@@ -31,7 +31,7 @@ from tabflow.runtime import write_table
 START, END, SPELT = 0, 1, 2
 MARKS = 3
 SHARD_TOKENS = 1 << 22
-DEAL_TOKENS = 1 << 21
+DEAL_TOKENS = 1 << 20
 #: Pairs in one row of the written table.
 ROW_PAIRS = 1 << 18
 SWEEPS, AVERAGED = 3, 2
