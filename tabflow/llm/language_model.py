@@ -280,6 +280,9 @@ def score_texts(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> DataFr
     scored = write_table(
         docs.withColumn("print", text_print()).mapInArrow(look_up, schema).withColumn("row", F.monotonically_increasing_id()), "language-model-scores"
     )
+    # Looked up for the last time; the tasks to come need the memory.
+    table.unpersist()
+    frequent.unpersist()
     rare = (
         scored.select("row", F.explode("rare").alias("key"))
         .join(word_counts, "key", "left")

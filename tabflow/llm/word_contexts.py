@@ -7,7 +7,8 @@ restaurant, and each table there sends one customer to the restaurant all words
 A pair of words is one number, and pairs are dealt to shards of about
 ``SHARD_TOKENS`` tokens by a hash of the whole pair, so a frequent word's followers
 spread over all shards. Tasks deal the pairs of many texts at a time, sorted and as
-differences, which takes a few bytes a token. What has to be known of whole
+differences, which takes a few bytes a token. A shard is worked off in ranges of pairs,
+and answers many texts at a time with one number for each that has a token there. What has to be known of whole
 restaurants is one number per word of the vocabulary.
 
 Seatings are sampled in parallel: in each sweep all customers sit down anew, given
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +103,15 @@ def _gathered(batch: pa.RecordBatch, vocabulary: np.ndarray) -> Iterator[tuple[n
         yield tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _ranges(parts: list[np.ndarray]) -> Iterator[list[slice]]:
+    """Places of one range of pairs in every sorted part; about ``ROW_PAIRS`` places in all, equal pairs together."""
+    marks = np.sort(np.concatenate([part[::64] for part in parts]))
+    bounds = np.unique(marks[ROW_PAIRS // 64 :: ROW_PAIRS // 64])
+    cuts = [np.concatenate([[0], np.searchsorted(part, bounds), [len(part)]]) for part in parts]
+    for i in range(len(bounds) + 1):
+        yield [slice(cut[i], cut[i + 1]) for cut in cuts]
+
+
 def _tables(pairs: np.ndarray, n: np.ndarray, last: Seating, discount: float, sweep: int) -> np.ndarray:
     """Tables that the ``n`` customers of every pair take when they sit down one after the other."""
     tables, seated = np.minimum(n, 1).astype(np.float64), np.minimum(n, 1)
@@ -136,16 +147,15 @@ def pair_counts(docs: DataFrame, vocabulary, shards: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["shard", "pairs", "n"])
 
     def add_up(shard: pa.Table) -> pa.Table:
-        pairs = np.concatenate([np.cumsum(_unpacked(x)) for x in shard["pairs"]])
-        n = np.concatenate([_unpacked(x) for x in shard["n"]])
-        order = np.argsort(pairs)
-        pairs, n = pairs[order], n[order]
-        first = np.flatnonzero(np.diff(pairs, prepend=-1))
-        pairs, n = pairs[first], np.add.reduceat(n, first)
-        rows = []
-        for at in range(0, len(pairs), ROW_PAIRS):
-            own = n[at : at + ROW_PAIRS]
-            rows.append((_packed(np.diff(pairs[at : at + ROW_PAIRS], prepend=0)), _packed(own), int((own == 1).sum()), int((own == 2).sum())))
+        parts, counts, rows = [np.cumsum(_unpacked(x)) for x in shard["pairs"]], [_unpacked(x) for x in shard["n"]], []
+        for places in _ranges(parts):
+            pairs, n = (np.concatenate([x[at] for x, at in zip(xs, places)]) for xs in (parts, counts))
+            order = np.argsort(pairs)
+            pairs, n = pairs[order], n[order]
+            first = np.flatnonzero(np.diff(pairs, prepend=-1))
+            if len(first):
+                pairs, n = pairs[first], np.add.reduceat(n, first)
+                rows.append((_packed(np.diff(pairs, prepend=0)), _packed(n), int((n == 1).sum()), int((n == 2).sum())))
         return pa.table([pa.array(x) for x in zip(*rows)], names=["pairs", "n", "once", "twice"])
 
     dealt = docs.filter("not held_out").select("text").mapInArrow(deal, "shard long, pairs binary, n binary")
@@ -210,41 +220,57 @@ def context_scores(docs: DataFrame, vocabulary: np.ndarray, n: np.ndarray, train
     model = spark.sparkContext.broadcast((seatings[-AVERAGED - 1 :], seated))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = TaskContext.get().partitionId() << 32
         for batch in batches:
             ids, prints = (batch.column(c).to_numpy() for c in ("id", "print"))
             held_out = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
             for pairs, texts in _gathered(batch, known.value):
+                # Every text has a token, its end, so a group's texts stand side by side.
+                own = slice(texts[0], texts[-1] + 1)
                 order = np.argsort(pairs)
-                pairs, texts, rows = pairs[order], texts[order], []
-                for shard, at in _dealt(pairs, shards):
-                    own, text = np.unique(texts[at], return_inverse=True)
-                    rows.append((shard, _packed(np.diff(pairs[at], prepend=0)), _packed(text), ids[own], prints[own], held_out[own]))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], names=["shard", "pairs", "texts", "ids", "prints", "held_out"])
+                pairs, texts = pairs[order], (2 * (texts - own.start) + held_out[texts])[order]
+                rows = [[s, group, _packed(np.diff(pairs[at], prepend=0)), _packed(texts[at]), None, None] for s, at in _dealt(pairs, shards)]
+                # What the texts are called travels once, with the first row.
+                rows[0][-2:] = ids[own], prints[own]
+                group += 1
+                types = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names=["shard", "group", "pairs", "texts", "ids", "prints"])
 
     def score(shard: pa.Table) -> pa.Table:
         seatings, seated = model.value
         parts = [np.cumsum(_unpacked(x)) for x in shard["pairs"]]
-        texts = [_unpacked(x) for x in shard["texts"]]
-        ids, prints, held_out = ([x.values.to_numpy(zero_copy_only=False) for x in shard[c]] for c in ("ids", "prints", "held_out"))
-        pairs, which = np.unique(np.concatenate(parts), return_inverse=True)
-        customers = np.concatenate([~own[text] for own, text in zip(held_out, texts)])
-        n = np.bincount(which, customers, len(pairs)).astype(np.int64)
-        context, word = np.divmod(pairs, size)
-        chance = np.zeros(len(pairs))
-        for i in range(AVERAGED):
-            tables = _tables(pairs, n, seatings[i], discount, SWEEPS - AVERAGED + 1 + i)
-            now = seatings[i + 1]
-            chance += (n - discount * tables + (STRENGTH + discount * now.tables[context]) * now.likely[word]) / (STRENGTH + seated[context])
-        logs = np.log10(chance / AVERAGED)[which]
-        is_end = (word == END)[which]
-        edges = np.cumsum([len(x) for x in texts])[:-1]
-        sums = [np.bincount(t, x, len(own)) for t, x, own in zip(texts, np.split(logs, edges), ids)]
-        ends = [np.bincount(t, x, len(own)) for t, x, own in zip(texts, np.split(is_end, edges), ids)]
-        return pa.table({"id": np.concatenate(ids), "print": np.concatenate(prints), "log": np.concatenate(sums), "copies": np.concatenate(ends)})
+        texts = [_unpacked(x).astype(np.int32) for x in shard["texts"]]
+        logs = [np.empty(len(part)) for part in parts]
+        for places in _ranges(parts):
+            pairs, which = np.unique(np.concatenate([part[at] for part, at in zip(parts, places)]), return_inverse=True)
+            customers = np.concatenate([1 - (text[at] & 1) for text, at in zip(texts, places)])
+            n = np.bincount(which, customers, len(pairs)).astype(np.int64)
+            context, word = np.divmod(pairs, size)
+            chance = np.zeros(len(pairs))
+            for i in range(AVERAGED):
+                tables = _tables(pairs, n, seatings[i], discount, SWEEPS - AVERAGED + 1 + i)
+                now = seatings[i + 1]
+                chance += (n - discount * tables + (STRENGTH + discount * now.tables[context]) * now.likely[word]) / (STRENGTH + seated[context])
+            found = np.split(np.log10(chance / AVERAGED)[which], np.cumsum([at.stop - at.start for at in places])[:-1])
+            for log, at, values in zip(logs, places, found):
+                log[at] = values
+        rows = []
+        for text, log in zip(texts, logs):
+            own, which = np.unique(text >> 1, return_inverse=True)
+            rows.append((_packed(np.diff(own, prepend=0)), np.bincount(which, log, len(own))))
+        texts, sums = zip(*rows)
+        return pa.table({"group": shard["group"], "texts": pa.array(texts), "logs": pa.array(sums), "ids": shard["ids"], "prints": shard["prints"]})
+
+    def add_up(group: pa.Table) -> pa.Table:
+        ids, prints = (group[c].combine_chunks().flatten() for c in ("ids", "prints"))
+        total = np.zeros(len(ids))
+        for texts, logs in zip(group["texts"], group["logs"]):
+            total[np.cumsum(_unpacked(texts))] += logs.values.to_numpy()
+        return pa.table({"id": ids, "print": prints, "log": total})
 
     dealt = docs.select(F.coalesce("doc_id", F.lit(0)).cast("long").alias("id"), text_print().alias("print"), "text", "held_out").mapInArrow(
-        deal, "shard long, pairs binary, texts binary, ids array<long>, prints array<long>, held_out array<boolean>"
+        deal, "shard long, group long, pairs binary, texts binary, ids array<long>, prints array<long>"
     )
-    sums = dealt.groupBy("shard").applyInArrow(score, "id long, print long, log double, copies double")
-    # Every copy of a text has one end.
-    return sums.groupBy("id", "print").agg((F.sum("log") / F.sum("copies")).alias("log"))
+    scored = dealt.groupBy("shard").applyInArrow(score, "group long, texts binary, logs array<double>, ids array<long>, prints array<long>")
+    # Copies of a text have the same score.
+    return scored.groupBy("group").applyInArrow(add_up, "id long, print long, log double").groupBy("id", "print").agg(F.avg("log").alias("log"))

@@ -60,3 +60,24 @@ def test_copies_score_alike_and_known_pairs_score_higher(spark):
     found = {r.id: r.log for r in word_contexts.context_scores(docs, vocabulary, n, 26, 7).collect()}
     assert found[6] < 0 and found[11] == pytest.approx(found[6])
     assert found[11] > found[10] and found[11] > found[13]
+
+
+def test_ranges_hold_every_place_once_and_equal_pairs_together(monkeypatch):
+    monkeypatch.setattr(word_contexts, "ROW_PAIRS", 128)
+    random = np.random.default_rng(3)
+    parts = [np.sort(random.integers(0, 300, size)) for size in (1000, 1, 700)]
+    found = [np.concatenate([part[at] for part, at in zip(parts, places)]) for places in word_contexts._ranges(parts)]
+    assert len(found) > 5 and sorted(np.concatenate(found)) == sorted(np.concatenate(parts))
+    assert all(a.max() < b.min() for a, b in zip(found, found[1:]) if len(a) and len(b))
+
+
+def test_shards_and_groups_do_not_change_scores(spark, monkeypatch):
+    pick = random.Random(8)
+    texts = [(i, " ".join(pick.choices("abcd", k=pick.randint(0, 40))), i % 5 == 0) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, held_out boolean").repartition(3)
+    vocabulary = np.sort(hashes_of("abc"))
+    score = lambda: {r.id: r.log for r in word_contexts.context_scores(docs, vocabulary, np.array([300, 300, 300]), 1200, 48).collect()}
+    whole = score()
+    for name, value in (("SHARD_TOKENS", 100), ("DEAL_TOKENS", 50)):
+        monkeypatch.setattr(word_contexts, name, value)
+    assert len(whole) == 60 and score() == pytest.approx(whole)
