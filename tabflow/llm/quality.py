@@ -12,10 +12,11 @@ as in the corpus, by more than chance explains. That test counts documents, so o
 text that repeats a word many times does not decide. Every n-gram is tested on its own
 counts, as common words in the same bucket would hide a rare insult.
 
-Most n-grams are too rare to pass that test. A first pass counts documents in a table of
-fixed size, where n-grams share counters. An n-gram is in no more documents than its
+Most n-grams are too rare to pass that test. A first pass counts n-grams in a table of
+fixed size, where they share counters. An n-gram is in no more documents than its
 counter says, so only those with a high counter are counted on their own in a second
 pass. None that could pass is missed, and the many rare ones are never shuffled.
+The buckets of the two models are sums of the same counters.
 
 Null texts count as texts without words; they fail the surface rules.
 """
@@ -33,11 +34,12 @@ from tabflow.llm.spans import WORD
 from tabflow.runtime import write_table
 from tabflow.sources.tables import read_table
 
+# Numbers of buckets and counters are powers of two, so the low bits of a hash choose one.
 BUCKETS = 65_536
 # Word counts share their buckets in fours, as rare n-grams alone say little.
 COUNT_BUCKETS = BUCKETS // 4
-# Counters of documents, shared by n-grams.
-DOCUMENT_COUNTERS = 1 << 22
+# Counters that n-grams share.
+COUNTERS = 1 << 22
 MAX_TRUSTED = 20_000
 # What separates words, and the characters of markup and formulas.
 BLANKS, SYMBOLS = " \t\n\x0b\x0c\r", "#*$%&|<>"
@@ -68,32 +70,28 @@ def _ngrams(hashes: Column) -> Column:
     return F.concat(hashes, pairs)
 
 
-def _document_counter(ngram: Column) -> Column:
-    return COUNT_BUCKETS + F.pmod(ngram, F.lit(DOCUMENT_COUNTERS))
+def _low_bits(ngram: Column, size: int) -> Column:
+    """Number below ``size``, a power of two."""
+    return ngram.bitwiseAND(F.lit(size - 1))
 
 
-def _counters(ngrams: Column) -> Column:
-    """What a document adds one to: a counter per n-gram, then one per distinct n-gram. Many share each."""
-    buckets = F.transform(ngrams, lambda h: F.pmod(h, F.lit(COUNT_BUCKETS)))
-    return F.concat(buckets, F.transform(F.array_distinct(ngrams), _document_counter))
+def _windows(hashes: Column, ngrams: Column) -> Column:
+    """Hashes of all runs of five words: of two pairs and a word."""
+    pair = lambda i: ngrams.getItem(F.size(hashes) + i)
+    windows = F.transform(F.sequence(F.lit(0), F.size(hashes) - 5), lambda i: F.xxhash64(pair(i), pair(i + 2), hashes.getItem(i + 4)))
+    return F.when(F.size(hashes) >= 6, windows).otherwise(F.expr("cast(array() as array<bigint>)"))
 
 
-def _repeated_words(hashes: Column) -> Column:
-    """Number of words inside five-word windows that occur twice or more."""
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(hashes) - 4),
-        lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(-1, 4)]),
-    )
-    return F.when(F.size(hashes) >= 6, windows).otherwise(F.expr("cast(array() as array<bigint>)"))
+def _placed(windows: Column) -> Column:
+    """Windows with their places in the order of their hashes; null if no hash occurs twice."""
+    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), placed)
 
 
-def _covered(windows: Column) -> Column:
+def _covered(placed: Column) -> Column:
     """Words covered by windows whose hash occurs at least twice."""
-    placed = F.sort_array(
-        F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
-    )
     # Neighbours in hash order are compared with the array shifted by one place each way.
-    after = F.slice(placed, 2, F.size(windows))
+    after = F.slice(placed, 2, F.size(placed))
     twins = F.zip_with(
         placed,
         after,
@@ -108,7 +106,7 @@ def _covered(windows: Column) -> Column:
         ),
         lambda s: s["n"],
     )
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0)).otherwise(total)
+    return F.when(placed.isNull(), F.lit(0)).otherwise(total)
 
 
 def ngram_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> Ratios:
@@ -125,14 +123,21 @@ def ngram_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> Ratios:
         .select("_id", _ngrams(F.col("h")).alias("ngrams")).join(trusted, "_id", "left")
     )
 
-    def counted(counters: Column) -> DataFrame:
-        # explode() would add a filter that computes the n-grams a second time.
-        exploded = hashed.select("_trusted", F.explode_outer(counters).alias("bucket")).filter(F.col("bucket").isNotNull())
-        return exploded.groupBy("bucket").agg(F.count("_trusted").alias("t"), F.count(F.lit(1)).alias("c"))
-
-    counts = write_table(counted(_counters(F.col("ngrams"))), "quality-counts")
-    shared_counter = F.col("bucket") < COUNT_BUCKETS
-    words = counts.filter(shared_counter).collect()
+    # Counters are chosen after explode(), where it is cheap. The first n-gram of a document brings its number of distinct ones.
+    sizes = hashed.select("_trusted", F.size(F.array_distinct("ngrams")).alias("distinct"), "ngrams")
+    # explode() would add a filter that computes the n-grams a second time.
+    ngrams = sizes.select("_trusted", "distinct", F.posexplode_outer("ngrams").alias("place", "ngram")).filter(F.col("ngram").isNotNull())
+    distinct = F.when(F.col("place") == 0, F.col("distinct"))
+    counts = write_table(
+        ngrams.groupBy(_low_bits(F.col("ngram"), COUNTERS).alias("counter")).agg(
+            F.count("_trusted").alias("t"),
+            F.count(F.lit(1)).alias("c"),
+            F.sum(distinct * F.col("_trusted")).alias("distinct_t"),
+            F.sum(distinct).alias("distinct_c"),
+        ),
+        "quality-counts",
+    )
+    words = counts.groupBy(_low_bits(F.col("counter"), COUNT_BUCKETS).alias("bucket")).agg(F.sum("t").alias("t"), F.sum("c").alias("c")).collect()
     t_all, c_all = sum(r.t for r in words), sum(r.c for r in words)
     if not t_all:
         return Ratios([0.0] * BUCKETS)
@@ -143,14 +148,18 @@ def ngram_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> Ratios:
         share = r.c / c_all
         shared[r.bucket] = math.log((r.t + prior * share) / (t_all + prior) / share)
     ratios = Ratios(shared * (BUCKETS // COUNT_BUCKETS))
-    totals = counts.filter(~shared_counter).agg(F.sum("t").alias("t"), F.sum("c").alias("c")).first()
+    totals = counts.agg(F.sum("distinct_t").alias("t"), F.sum("distinct_c").alias("c")).first()
     trusted_share = totals.t / totals.c
     # Chance explains the absence of any n-gram that is expected in no more trusted documents than this.
-    high = counts.filter(~shared_counter & (F.col("c") * trusted_share > AVOIDED_DEVIATIONS**2)).select("bucket").collect()
+    high = counts.filter(F.col("c") * trusted_share > AVOIDED_DEVIATIONS**2).select("counter").collect()
     expected = F.col("c") * trusted_share
-    found = counted(F.filter(F.array_distinct("ngrams"), _is_marked([r.bucket - COUNT_BUCKETS for r in high]))).select(
-        "bucket", "t", expected.alias("expected")
-    ).filter((2 * F.col("t") < F.col("expected")) & (F.col("expected") - F.col("t") > AVOIDED_DEVIATIONS * F.sqrt(F.col("expected") + 1)))
+    frequent = F.filter(F.array_distinct("ngrams"), _is_marked([r.counter for r in high]))
+    found = (
+        hashed.select("_trusted", F.explode_outer(frequent).alias("bucket")).filter(F.col("bucket").isNotNull())
+        .groupBy("bucket").agg(F.count("_trusted").alias("t"), F.count(F.lit(1)).alias("c"))
+        .select("bucket", "t", expected.alias("expected"))
+        .filter((2 * F.col("t") < F.col("expected")) & (F.col("expected") - F.col("t") > AVOIDED_DEVIATIONS * F.sqrt(F.col("expected") + 1)))
+    )
     ratios.avoided = {r.bucket: AVOIDED_WEIGHT * math.log((r.t + 1) / (r.expected + 1)) for r in found.collect()}
     return ratios
 
@@ -161,14 +170,13 @@ def _numbers(values: Iterable, kind: str) -> Column:
 
 
 def _is_marked(counters: list[int]) -> Callable[[Column], Column]:
-    """Test whether an n-gram's document counter is one of ``counters``, by a bit per counter."""
-    words = [0] * (DOCUMENT_COUNTERS // 32)
+    """Test whether an n-gram's counter is one of ``counters``, by a bit per counter."""
+    words = [0] * (COUNTERS // 32)
     for c in counters:
         words[c // 32] |= 1 << (c % 32)
     bits = _numbers(words, "bigint")
-    place = lambda h: F.pmod(h, F.lit(DOCUMENT_COUNTERS))
-    word = lambda h: F.get(bits, F.shiftright(place(h), 5).cast("int"))
-    return lambda h: F.getbit(word(h), F.pmod(h, F.lit(32)).cast("int")) == 1
+    word = lambda h: bits.getItem(_low_bits(F.shiftright(h, 5), len(words)))
+    return lambda h: F.getbit(word(h), _low_bits(h, 32).cast("int")) == 1
 
 
 def _avoided_weight(ngrams: Column, avoided: dict[int, float]) -> Column:
@@ -182,12 +190,19 @@ def _avoided_weight(ngrams: Column, avoided: dict[int, float]) -> Column:
         firsts[ordered[i] % BUCKETS] = i + 1
     most = max(Counter(h % BUCKETS for h in avoided).values())
     starts, keys, weights = _numbers(firsts, "int"), _numbers(ordered, "bigint"), _numbers((f"{avoided[h]:.4f}" for h in ordered), "double")
-    start = lambda h: F.get(starts, F.pmod(h, F.lit(BUCKETS)).cast("int"))
+    start = lambda h: starts.getItem(_low_bits(h, BUCKETS))
     suspects = F.filter(ngrams, lambda h: start(h) > 0)
     own = lambda h, i: F.when(F.get(keys, start(h) + (i - 1)) == h, F.get(weights, start(h) + (i - 1))).otherwise(0.0)
     return F.aggregate(suspects, F.lit(0.0), lambda s, h: s + sum((own(h, i) for i in range(1, most)), own(h, 0)))
 
 
+def _without(text: Column, chars: str) -> Column:
+    """``text`` without any of ``chars``; texts that lack them are only searched."""
+    for char in chars:
+        text = F.replace(text, F.lit(char), F.lit(""))
+    return text
+
+
 def trusted_documents(labels: DataFrame, most: int = MAX_TRUSTED) -> DataFrame:
     """Ids of at most ``most`` documents labelled good and not toxic, drawn by a hash of the id."""
     return (
@@ -208,8 +223,8 @@ def rate_documents(docs: DataFrame, ratios: list[float], min_score: float = MIN_
     counted = docs.select(
         "doc_id",
         _word_hashes(F.col("text")).alias("h"),
-        F.length(F.translate(text, BLANKS, "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.length(_without(text, BLANKS)).cast("long").alias("word_chars"),
+        (F.length(text) - F.length(_without(text, SYMBOLS))).cast("long").alias("n_symbols"),
         lines.alias("lines"),
     ).select(
         "doc_id",
@@ -217,14 +232,16 @@ def rate_documents(docs: DataFrame, ratios: list[float], min_score: float = MIN_
         "word_chars",
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words(F.col("h")).alias("windows"),
+        "h",
         _ngrams(F.col("h")).alias("ngrams"),
     )
-    shared = F.aggregate("ngrams", F.lit(0.0), lambda s, h: s + F.get(table, F.pmod(h, F.lit(BUCKETS)).cast("int")))
+    shared = F.aggregate("ngrams", F.lit(0.0), lambda s, h: s + table.getItem(_low_bits(h, BUCKETS)))
     counted = counted.withColumn("ratio", shared + _avoided_weight(F.col("ngrams"), getattr(ratios, "avoided", {})))
+    # Each step is a column of its own, as an expression used twice is computed twice.
+    counted = counted.withColumn("windows", _windows(F.col("h"), F.col("ngrams"))).withColumn("placed", _placed(F.col("windows")))
     rated = counted.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-        _covered(F.col("windows")).cast("long").alias("n_repeat_words"),
+        _covered(F.col("placed")).cast("long").alias("n_repeat_words"),
         F.when(F.col("n_words") > 0, F.col("ratio") / (2 * F.col("n_words"))).otherwise(0.0).alias("score"),
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
