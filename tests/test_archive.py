@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators import features as feat
 from tabflow.operators import models
-from tabflow.operators.comparison import copy_report
+from tabflow.operators.comparison import _suspects, copy_report
 from tabflow.sources.csv import read_back, write_delimited
 
 SCHEMA = "key long, text string, number double, more string"
@@ -54,6 +54,14 @@ def test_report_counts_changes(spark):
     assert got == {"key": (4, 0, 0, 1), "text": (4, 0, 1, 3), "number": (4, 1, 0, 1), "more": (4, 1, 1, 2)}
 
 
+def test_only_changed_rows_are_compared_value_by_value(spark):
+    stored = spark.createDataFrame([(1, "a", 1.0, None), (1, "a", 1.0, None), (2, "b", 0.0, ""), (None, "c", None, "x"), (5, "d", 1.0, "x")], SCHEMA)
+    copy = spark.createDataFrame([(1, None, 1.0, "a"), (2, "b", -0.0, ""), (None, "c", None, "x"), (4, "d", 1.0, "x")], SCHEMA)
+    suspects = _suspects(copy, stored, "key")
+    assert {r[0] for r in suspects.collect()} == {1, 4}
+    assert _suspects(stored, stored, "key").count() == 0
+
+
 def test_logistic_models_score_after_an_observed_query(spark):
     seen = Observation()
     spark.range(9).observe(seen, F.count("*").alias("n")).collect()
