@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.operators.clustering import cluster_centres
 from tabflow.operators.correlation import correlations
 from tabflow.operators.quantiles import present_values
 from tabflow.plans.campaign import KEY, LABEL, NUMERIC_FEATURES, TRIMMED, campaign_sequential_trim, contacts, with_income
@@ -32,14 +31,7 @@ def segment_centres(learning: DataFrame, cols: list[str], segments: int = SEGMEN
     if stats[0].mean is None:
         return stats, []
     scaled = learning.select(*[_scaled(F.col(c), s).alias(c) for c, s in zip(cols, stats)])
-    vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(scaled).select("features").persist()
-    best = None
-    for seed in range(starts):
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-5).fit(vectors)
-        if best is None or model.summary.trainingCost < best.summary.trainingCost:
-            best = model
-    vectors.unpersist()
-    return stats, [[float(x) for x in centre] for centre in best.clusterCenters()]
+    return stats, cluster_centres(scaled, segments, starts).tolist()
 
 
 def _scaled(value: Column, stat) -> Column:

@@ -9,7 +9,11 @@ import io
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
+from tabflow.operators.clustering import _sums, cluster_centres
 from tabflow.operators.correlation import correlations
 from tabflow.plans import contact_structure, listing_updates, parties
 from tabflow.plans.campaign import NUMERIC_FEATURES, TRIMMED, campaign_sequential_trim
@@ -53,6 +57,21 @@ def test_segments_are_stable_and_nearest(spark, sf001):
     assert np.allclose(away.min(axis=1), got.distance.loc[x.index], atol=0.05)
 
 
+def test_clusters_are_as_tight_as_those_of_single_starts(spark, sf001):
+    columns = [F.col(c).cast("double").alias(c) for c in TRIMMED[:6]]
+    points = campaign_sequential_trim(spark, sf001).select(*columns).limit(3000).localCheckpoint()
+    x = points.toPandas().to_numpy()
+    vectors = VectorAssembler(inputCols=points.columns, outputCol="features").transform(points)
+    least = min(KMeans(k=4, seed=seed, maxIter=100, tol=1e-5).fit(vectors).summary.trainingCost for seed in range(3))
+    assert _sums(x, cluster_centres(points, 4, 10)[None])[:, :, -1].sum() <= 1.02 * least
+
+
+def test_fewer_clusters_where_fewer_rows_differ(spark):
+    points = spark.createDataFrame([(1.0, 2.0), (3.0, 4.0)] * 5, "a double, b double")
+    assert sorted(cluster_centres(points, 4, 3).tolist()) == [[1.0, 2.0], [3.0, 4.0]]
+    assert cluster_centres(points.limit(0), 4, 3).shape == (0, 2)
+
+
 def _parties(people):
     """Party of every passenger by merging sets."""
     root = {i: i for i in people.passenger_id}
